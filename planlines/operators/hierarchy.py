@@ -2,7 +2,7 @@
 
 The walk starts at the roots and adds one level per step with an equi-join of
 the current frontier to the nodes keyed by parent id.  Each level is
-checkpointed to the shared checkpoint folder so lineage stays short and a lost
+written to the shared checkpoint folder so lineage stays short and a lost
 executor only recomputes one level.  Nothing is collected to the driver.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlines.functions.text import PATH_SEPARATOR, prepend_path
-from planlines.session import checkpoint_dir
+from planlines.session import scratch_path
 
 
 class HierarchyTooDeep(RuntimeError):
@@ -31,8 +31,14 @@ def union_levels(levels: list[DataFrame]) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Lineage ends at the written files, so a lost executor recomputes nothing
+    upstream, and later reads still get column pruning and statistics.
+    """
+    path = scratch_path(df.sparkSession, "level")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def walk_down(nodes: DataFrame, seeds: DataFrame, node_id: str, parent: str,

@@ -38,7 +38,9 @@ from planlines.operators.lookups import (PROVISION_CODE_LOOKUPS, PROVISION_TEXT_
 from planlines.plans.services import SERVICE_PATHS_SQL, service_paths
 from planlines.sources.schemas import (FINAL_COLUMNS, GROUP_KEYS, LINE_COLUMNS,
                                        RUN_LOG, STAGING_CODE_COLUMNS, STAGING_COLUMNS)
-from planlines.sources.tables import Sources, load_sources, read_table, replace_table
+from planlines.session import scratch_path
+from planlines.sources.tables import (Sources, ensure_table, load_sources, read_table,
+                                      replace_table, write_clustered)
 
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 JOIN_KEYS = GROUP_KEYS[:4]
@@ -183,6 +185,9 @@ def provision_report(sources: Sources, target: str | None = None,
     final = replace_table(final_options(written_lines, written_groups, mode), target,
                           "final_options")
     _record_step(spark, target, run_id, "final")
+    if not any(v is not None for v in (product_id, provision_type, service_id, product_type)):
+        # Lets a later refresh tell new fact rows from ones already in the report.
+        replace_table(sources.provision_history.select("record_id"), target, "loaded_records")
     return final
 
 
@@ -224,6 +229,123 @@ def write_sorted_export(lines: DataFrame, path: str) -> DataFrame:
     return lines.sparkSession.read.parquet(path)
 
 
+# --- query entry points -------------------------------------------------------
+
+def _report_inputs(spark: SparkSession, sf_dir: str) -> tuple[Sources, DataFrame]:
+    sources = load_sources(spark, sf_dir)
+    return sources, provision_lines(sources)
+
+
+def _scratch(spark: SparkSession, label: str) -> str:
+    return scratch_path(spark, label)
+
+
+def provision_lines_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Builds stage 1 and writes it as table ``provision_lines`` in a scratch namespace."""
+    _, lines = _report_inputs(spark, sf_dir)
+    return replace_table(lines, _scratch(spark, "report"), "provision_lines")
+
+
+def option_groups_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    target = _scratch(spark, "report")
+    _, lines = _report_inputs(spark, sf_dir)
+    written = replace_table(lines, target, "provision_lines")
+    return replace_table(option_groups(written), target, "option_groups")
+
+
+def _final_query(spark: SparkSession, sf_dir: str, mode: str) -> DataFrame:
+    target = _scratch(spark, "report")
+    _, lines = _report_inputs(spark, sf_dir)
+    written = replace_table(lines, target, "provision_lines")
+    groups = replace_table(option_groups(written), target, "option_groups")
+    name = "final_options" if mode == SENTINEL else "final_options_null_safe"
+    return replace_table(final_options(written, groups, mode), target, name)
+
+
+def final_options_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _final_query(spark, sf_dir, SENTINEL)
+
+
+def final_options_null_safe_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _final_query(spark, sf_dir, NULL_SAFE)
+
+
+def provision_report_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return provision_report(load_sources(spark, sf_dir), target=_scratch(spark, "report"))
+
+
+def default_filters(sources: Sources) -> dict[str, str | None]:
+    """Example filter values taken from the code tables: the active provision type and
+    product category with the smallest code (labels trimmed the way lines carry them)."""
+    def first_label(domain: str, trimmed: bool) -> str | None:
+        status = F.upper(F.trim("status")) if trimmed else F.upper(F.rtrim("status"))
+        label = F.trim("label") if trimmed else F.col("label")
+        row = (sources.code_lookup.where((F.col("domain") == domain) & (status == "A"))
+               .orderBy("code", F.col("label").asc_nulls_last()).select(label.alias("l")).first())
+        return None if row is None else row["l"]
+    return {"provision_type": first_label("provision_type", True),
+            "product_type": first_label("product_category", False)}
+
+
+def provision_report_filtered_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    sources = load_sources(spark, sf_dir)
+    return provision_report(sources, **default_filters(sources))
+
+
+def service_subtree_lines(lines: DataFrame, paths: DataFrame, service_id: int) -> DataFrame:
+    """Report rows for one service and everything below it, regrouped on those lines only.
+
+    Subtree members are the services whose id path holds ``service_id`` as a
+    whole element; the path test runs on the (small) paths table and the
+    lines are semi-joined to the resulting ids.
+    """
+    element = F.array_contains(F.split(F.col("id_path"), " -> "), F.lit(str(service_id)))
+    members = paths.where(element).select("service_id").union(
+        paths.sparkSession.range(1).select(F.lit(service_id).cast("bigint").alias("service_id")))
+    chosen = lines.join(members.distinct(), "service_id", "left_semi")
+    return report_from_lines(chosen.select(*LINE_COLUMNS))
+
+
+def default_subtree_root(sources: Sources, paths: DataFrame) -> int | None:
+    """Example subtree: the root service with the smallest id."""
+    row = paths.where(~F.col("id_path").contains(" -> ")).agg(F.min("service_id")).first()
+    return row[0]
+
+
+def service_subtree_lines_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    sources = load_sources(spark, sf_dir)
+    paths = service_paths(sources.service, sources.service_history)
+    lines = provision_lines(sources, build_dimensions(sources, paths))
+    return service_subtree_lines(lines, paths, default_subtree_root(sources, paths))
+
+
+def option_text_per_record(sources: Sources, paths: DataFrame | None = None) -> DataFrame:
+    """``(record_id, option_text)`` for every decoded fact row, fan-out kept."""
+    dims = build_dimensions(sources, paths, dedupe_products=False)
+    return decode_facts(sources.provision_history, dims).select("record_id", "option_text")
+
+
+def render_option_text_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return option_text_per_record(load_sources(spark, sf_dir))
+
+
+def store_keyed_staging(staging: DataFrame, path: str) -> DataFrame:
+    """Create the typed staging table if absent (keeping rows already there), then add
+    the new rows range-partitioned and sorted by record id."""
+    ensure_table(staging.sparkSession, path, staging.schema)
+    return write_clustered(staging, path, ["record_id"], mode="append")
+
+
+def keyed_staging_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    staging = keyed_staging(load_sources(spark, sf_dir))
+    return store_keyed_staging(staging, f"{_scratch(spark, 'staging')}/keyed_staging")
+
+
+def lines_export_sorted_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    _, lines = _report_inputs(spark, sf_dir)
+    return lines_export_sorted(lines)
+
+
 # --- the same results in SQL ------------------------------------------------
 
 def _active(c: str) -> str:
@@ -338,6 +460,27 @@ FINAL_OPTIONS_NULL_SAFE_SQL = final_options_sql(PROVISION_LINES_SQL, NULL_SAFE)
 LINES_EXPORT_SORTED_SQL = PROVISION_LINES_SQL
 PROVISION_REPORT_SQL = FINAL_OPTIONS_SQL
 
+_FIRST_PROVISION_TYPE = ("(SELECT trim(label, ' ') FROM code_lookup WHERE domain = 'provision_type' "
+                         "AND upper(trim(status, ' ')) = 'A' ORDER BY code, label NULLS LAST LIMIT 1)")
+_FIRST_CATEGORY = ("(SELECT label FROM code_lookup WHERE domain = 'product_category' "
+                   f"AND {_active('status')} ORDER BY code, label NULLS LAST LIMIT 1)")
+PROVISION_REPORT_FILTERED_SQL = final_options_sql(
+    f"SELECT * FROM ({PROVISION_LINES_SQL}) x WHERE provision_type = {_FIRST_PROVISION_TYPE} "
+    f"AND product_type = {_FIRST_CATEGORY}")
+
+SERVICE_SUBTREE_LINES_SQL = final_options_sql(f"""
+SELECT * FROM ({PROVISION_LINES_SQL}) x
+WHERE service_id IN (
+  SELECT service_id FROM ({SERVICE_PATHS_SQL}) p
+  WHERE list_contains(string_split(id_path, ' -> '), (
+    SELECT CAST(min(service_id) AS VARCHAR) FROM ({SERVICE_PATHS_SQL}) r
+    WHERE NOT contains(id_path, ' -> ')))
+  UNION ALL
+  SELECT min(service_id) FROM ({SERVICE_PATHS_SQL}) r WHERE NOT contains(id_path, ' -> '))
+""")
+
+RENDER_OPTION_TEXT_SQL = f"SELECT record_id, option_text FROM ({DECODED_FACTS_SQL}) d"
+
 KEYED_STAGING_SQL = f"""
 WITH decoded AS ({DECODED_FACTS_SQL}),
 groups AS ({option_groups_sql(PROVISION_LINES_SQL)})

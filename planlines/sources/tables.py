@@ -28,7 +28,10 @@ COMMIT_SCHEMA = StructType([
     StructField("table", StringType(), False),
     StructField("version", LongType(), False),
     StructField("committed_at", TimestampNTZType(), False),
+    StructField("mode", StringType(), False),
 ])
+REPLACE = "replace"
+APPEND = "append"
 
 
 def is_path_namespace(namespace: str) -> bool:
@@ -86,17 +89,33 @@ def new_version() -> int:
     return time.time_ns() // 1000
 
 
+def _commit(spark: SparkSession, target: str, table: str, version: int, mode: str) -> None:
+    commit = spark.createDataFrame(
+        [(table, version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), mode)],
+        COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/{COMMIT_LOG}")
+
+
+def _version_path(target: str, table: str, version: int) -> str:
+    return f"{target.rstrip('/')}/{table}/v{version}"
+
+
 def replace_table(df: DataFrame, target: str, table: str, version: int | None = None) -> DataFrame:
     """Full refresh of ``table`` under ``target``: write a new version, then commit it."""
     spark = df.sparkSession
     version = version or new_version()
-    path = f"{target.rstrip('/')}/{table}/v{version}"
-    df.write.mode("errorifexists").parquet(path)
-    commit = spark.createDataFrame(
-        [(table, version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-        COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/{COMMIT_LOG}")
-    return spark.read.parquet(path)
+    df.write.mode("errorifexists").parquet(_version_path(target, table, version))
+    _commit(spark, target, table, version, REPLACE)
+    return read_table(spark, target, table)
+
+
+def append_table(df: DataFrame, target: str, table: str, version: int | None = None) -> DataFrame:
+    """Add rows to ``table`` as a new committed delta on top of its current version."""
+    spark = df.sparkSession
+    version = version or new_version()
+    df.write.mode("errorifexists").parquet(_version_path(target, table, version))
+    _commit(spark, target, table, version, APPEND)
+    return read_table(spark, target, table)
 
 
 def committed_versions(spark: SparkSession, target: str) -> DataFrame | None:
@@ -106,19 +125,35 @@ def committed_versions(spark: SparkSession, target: str) -> DataFrame | None:
         return None
 
 
-def latest_version(spark: SparkSession, target: str, table: str) -> int | None:
+def visible_versions(spark: SparkSession, target: str, table: str) -> list[int]:
+    """The newest replacing version of ``table`` and every delta committed after it.
+
+    The commit log holds one small row per write, so reading it on the driver
+    is bounded by the number of writes, not by the data.
+    """
     commits = committed_versions(spark, target)
     if commits is None:
-        return None
-    return commits.where(F.col("table") == table).agg(F.max("version")).first()[0]
+        return []
+    rows = (commits.where(F.col("table") == table).select("version", "mode")
+            .orderBy("version").collect())
+    base = [r["version"] for r in rows if r["mode"] == REPLACE]
+    if not base:
+        return []
+    start = base[-1]
+    return [r["version"] for r in rows if r["version"] >= start]
+
+
+def latest_version(spark: SparkSession, target: str, table: str) -> int | None:
+    versions = visible_versions(spark, target, table)
+    return versions[-1] if versions else None
 
 
 def read_table(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """Read the newest committed version of a report table."""
-    version = latest_version(spark, target, table)
-    if version is None:
+    """Read the current content of a report table: its base version plus later deltas."""
+    versions = visible_versions(spark, target, table)
+    if not versions:
         raise LookupError(f"table {table!r} has no committed version under {target}")
-    return spark.read.parquet(f"{target.rstrip('/')}/{table}/v{version}")
+    return spark.read.parquet(*[_version_path(target, table, v) for v in versions])
 
 
 def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:

@@ -1,0 +1,71 @@
+"""A table kept current by micro-batches that replace whole keys.
+
+Each write carries the complete new rows of the keys it touches, tagged with
+its batch id.  The current table is, for every key, the rows of the newest
+batch that wrote it.  Writes go to a fresh folder and become visible only when
+a row naming that folder is appended to the log's own commit list; a batch id
+that is already committed is skipped, so a micro-batch replayed after a
+failure changes nothing.  Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
+
+BATCH = "_batch"
+_COMMITS = StructType([StructField("batch_id", LongType(), False),
+                       StructField("folder", StringType(), False)])
+
+
+class KeyedLog:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_COMMITS).parquet(f"{self.path}/_batches")
+        except AnalysisException:
+            return None
+
+    def committed_folders(self) -> dict[int, str]:
+        """Batch id -> folder; one small row per committed batch."""
+        commits = self._commits()
+        if commits is None:
+            return {}
+        out: dict[int, str] = {}
+        for row in commits.orderBy("batch_id", "folder").collect():
+            out.setdefault(row["batch_id"], row["folder"])
+        return out
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
+        """Replace the keys present in ``rows``; returns False if the batch was already in."""
+        if batch_id in self.committed_folders():
+            return False
+        folder = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")) \
+            .write.mode("errorifexists").parquet(f"{self.path}/data/{folder}")
+        self.spark.createDataFrame([(batch_id, folder)], _COMMITS).coalesce(1) \
+            .write.mode("append").parquet(f"{self.path}/_batches")
+        return True
+
+    def read(self, schema: StructType | None = None) -> DataFrame | None:
+        """Current rows: per key, those written by the newest batch that touched it."""
+        folders = self.committed_folders()
+        if not folders:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(StructType(schema.fields + [StructField(BATCH, LongType())]))
+        data = reader.parquet(*[f"{self.path}/data/{f}" for f in folders.values()])
+        latest = data.groupBy(*self.keys).agg(F.max(BATCH).alias("_latest")).select(
+            *[F.col(k).alias(f"_l_{k}") for k in self.keys], "_latest")
+        cond = [F.col(k).eqNullSafe(F.col(f"_l_{k}")) for k in self.keys]
+        cond.append(F.col(BATCH) == F.col("_latest"))
+        return data.join(latest, cond, "left_semi").drop(BATCH)
