@@ -1,20 +1,25 @@
 """Walking a forest stored as an adjacency list.
 
-The walk starts at the roots and adds one level per step with an equi-join of
-the current frontier to the nodes keyed by parent id.  Each level is
-written to the shared checkpoint folder so lineage stays short and a lost
-executor only recomputes one level.  Nothing is collected to the driver.
+Paths are built by pointer doubling (see :func:`hierarchy_paths`), which needs
+about ``log2(depth)`` joins.  A plain breadth-first walk, one join per level,
+serves searches that carry no path and cross-checks the doubling walk.  Every
+step is written to the shared checkpoint folder so lineage stays short and a
+lost executor only recomputes one step.  Nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from planlines.functions.text import PATH_SEPARATOR, prepend_path
 from planlines.session import scratch_path
 
 
+# Doubling resolves chains of up to 2**62 nodes, far beyond any real tree.
+_MAX_DOUBLINGS = 64
+
+
 class HierarchyTooDeep(RuntimeError):
     """Raised when the forest is deeper than the allowed number of levels."""
 
@@ -30,15 +35,19 @@ def union_levels(levels: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def _cut(df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Lineage ends at the written files, so a lost executor recomputes nothing
     upstream, and later reads still get column pruning and statistics.
+    ``metrics`` are aggregate expressions observed while the rows are written,
+    so they cost no extra pass; their values come back as a dict.
     """
     path = scratch_path(df.sparkSession, "level")
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    observed = Observation()
+    source = df.observe(observed, *metrics) if metrics else df
+    source.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path), (observed.get if metrics else {})
 
 
 def walk_down(nodes: DataFrame, seeds: DataFrame, node_id: str, parent: str,
@@ -50,20 +59,20 @@ def walk_down(nodes: DataFrame, seeds: DataFrame, node_id: str, parent: str,
     the joined child and frontier aliases.  Raises :class:`HierarchyTooDeep`
     when a node sits deeper than ``max_depth``.
     """
-    by_parent = _cut(nodes.repartition(F.col(parent)))
-    frontier = _cut(seeds)
+    rows = F.count(F.lit(1)).alias("rows")
+    by_parent, _ = _cut(nodes.repartition(F.col(parent)))
+    frontier, seen = _cut(seeds, rows)
     levels = [frontier]
     depth = 0
-    while not frontier.isEmpty():
+    while seen["rows"] > 0:
         depth += 1
         child = by_parent.alias("c").join(frontier.alias("f"),
                                           F.col(f"c.{parent}") == F.col(f"f.{node_id}"))
-        nxt = _cut(child.select(F.col(f"c.{node_id}").alias(node_id), *extend(),
-                                F.lit(depth).cast("bigint").alias("depth")))
-        if max_depth is not None and depth > max_depth and not nxt.isEmpty():
+        frontier, seen = _cut(child.select(F.col(f"c.{node_id}").alias(node_id), *extend(),
+                                           F.lit(depth).cast("bigint").alias("depth")), rows)
+        if max_depth is not None and depth > max_depth and seen["rows"] > 0:
             raise HierarchyTooDeep(f"hierarchy is deeper than {max_depth} levels")
-        levels.append(nxt)
-        frontier = nxt
+        levels.append(frontier)
     return union_levels(levels)
 
 
@@ -76,6 +85,50 @@ def hierarchy_paths(nodes: DataFrame, node_id: str = "service_id", parent: str =
     paths below it.  A NULL name makes the name path NULL for the node's whole
     subtree.  Nodes under a missing parent or inside a cycle are never reached.
     Returns ``(node_id, name_path, id_path, depth)`` without removing repeats.
+
+    The paths are built by pointer doubling: every row holds the path of a
+    stretch of its ancestor chain and the id of the next ancestor above that
+    stretch; one self-join per step appends the ancestor's own stretch, so a
+    chain of ``d`` levels needs about ``log2(d)`` steps instead of ``d``.  A
+    stretch that would repeat a node is a cycle and is dropped; a stretch whose
+    next ancestor does not exist dangles and is dropped by the inner join.
+    """
+    progress = [F.count_if(F.col("_above").isNotNull()).alias("open"),
+                F.max(F.when(F.col("_above").isNull(), F.col("depth"))).alias("deepest")]
+    stretch, stats = _cut(nodes.select(
+        F.col(node_id).alias("_node"), F.col(parent).alias("_above"),
+        F.col(name).cast("string").alias("name_path"),
+        F.col(node_id).cast("string").alias("id_path"),
+        F.array(F.col(node_id)).alias("_ids"),
+        F.lit(0).cast("bigint").alias("depth")), *progress)
+    for _ in range(_MAX_DOUBLINGS):
+        if max_depth is not None and (stats["deepest"] or 0) > max_depth:
+            raise HierarchyTooDeep(f"hierarchy is deeper than {max_depth} levels")
+        if stats["open"] == 0:
+            break
+        low = stretch.where(F.col("_above").isNotNull()).alias("lo")
+        high = stretch.alias("hi")
+        joined = low.join(high, F.col("lo._above") == F.col("hi._node")).where(
+            ~F.arrays_overlap(F.col("lo._ids"), F.col("hi._ids")))
+        longer = joined.select(
+            F.col("lo._node").alias("_node"), F.col("hi._above").alias("_above"),
+            prepend_path(F.col("lo.name_path"), F.col("hi.name_path"), sep).alias("name_path"),
+            prepend_path(F.col("lo.id_path"), F.col("hi.id_path"), sep).alias("id_path"),
+            F.concat(F.col("lo._ids"), F.col("hi._ids")).alias("_ids"),
+            (F.col("lo.depth") + F.col("hi.depth") + F.lit(1)).alias("depth"))
+        stretch, stats = _cut(stretch.where(F.col("_above").isNull()).unionByName(longer),
+                              *progress)
+    else:
+        raise HierarchyTooDeep("hierarchy did not resolve; chains are too long")
+    return stretch.select(F.col("_node").alias(node_id), "name_path", "id_path", "depth")
+
+
+def hierarchy_paths_by_level(nodes: DataFrame, node_id: str = "service_id",
+                             parent: str = "parent_id", name: str = "name",
+                             sep: str = PATH_SEPARATOR, max_depth: int | None = 100) -> DataFrame:
+    """The same result as :func:`hierarchy_paths`, walking one level per step from the roots.
+
+    Kept as an independent cross-check of the doubling walk.
     """
     cols = nodes.select(node_id, parent, name)
     seeds = filter_roots(cols, parent).select(
