@@ -38,7 +38,7 @@ from planlines.operators.lookups import (PROVISION_CODE_LOOKUPS, PROVISION_TEXT_
 from planlines.plans.services import SERVICE_PATHS_SQL, service_paths
 from planlines.sources.schemas import (FINAL_COLUMNS, GROUP_KEYS, LINE_COLUMNS,
                                        RUN_LOG, STAGING_CODE_COLUMNS, STAGING_COLUMNS)
-from planlines.session import scratch_path
+from planlines.session import scratch_path, spread_input
 from planlines.sources.tables import (Sources, ensure_table, load_sources, read_table,
                                       replace_table, write_clustered)
 
@@ -104,6 +104,8 @@ def decode_facts(facts: DataFrame, dims: Dimensions) -> DataFrame:
     is removed except by the inner product joins.
     """
     active = facts.where(is_active("status"))
+    if not active.isStreaming:
+        active = spread_input(active, "record_id")
     with_products = active.join(dims.products, "product_id")
     with_paths = with_products.join(
         dims.service_names, F.col("service_id") == F.col("_path_service_id"), "left"
@@ -156,7 +158,7 @@ def report_from_lines(lines: DataFrame, mode: str = SENTINEL) -> DataFrame:
 
 def _record_step(spark: SparkSession, target: str, run_id: int, step: str) -> None:
     row = spark.createDataFrame([(run_id, step, datetime.utcnow())], RUN_LOG)
-    row.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/run_log")
+    row.write.mode("append").parquet(f"{target.rstrip('/')}/run_log")
 
 
 def provision_report(sources: Sources, target: str | None = None,

@@ -10,11 +10,11 @@ side turns out to be small at run time.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -76,4 +76,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def default_parallelism(spark: SparkSession) -> int:
-    return int(os.environ.get("PLANLINES_PARTITIONS", "0")) or spark.sparkContext.defaultParallelism
+    return spark.sparkContext.defaultParallelism
+
+
+def spread_input(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan has fewer splits than the cluster has cores.
+
+    A large table arrives in many files and splits, so this adds nothing
+    there; a table that comes as one or two large row groups would otherwise
+    keep the heaviest stage on one or two cores.  ``key`` should be unique
+    (a record id), which makes the split even and deterministic on retry.
+    """
+    cores = default_parallelism(df.sparkSession)
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.col(key))

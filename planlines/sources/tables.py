@@ -93,7 +93,7 @@ def _commit(spark: SparkSession, target: str, table: str, version: int, mode: st
     commit = spark.createDataFrame(
         [(table, version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), mode)],
         COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/{COMMIT_LOG}")
+    commit.write.mode("append").parquet(f"{target.rstrip('/')}/{COMMIT_LOG}")
 
 
 def _version_path(target: str, table: str, version: int) -> str:

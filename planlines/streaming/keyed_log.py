@@ -51,7 +51,7 @@ class KeyedLog:
         folder = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")) \
             .write.mode("errorifexists").parquet(f"{self.path}/data/{folder}")
-        self.spark.createDataFrame([(batch_id, folder)], _COMMITS).coalesce(1) \
+        self.spark.createDataFrame([(batch_id, folder)], _COMMITS) \
             .write.mode("append").parquet(f"{self.path}/_batches")
         return True
 
