@@ -23,7 +23,7 @@ service paths are broadcast only when their measured size is under a bound.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,8 +156,12 @@ def report_from_lines(lines: DataFrame, mode: str = SENTINEL) -> DataFrame:
     return final_options(lines, option_groups(lines), mode)
 
 
+def _utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def _record_step(spark: SparkSession, target: str, run_id: int, step: str) -> None:
-    row = spark.createDataFrame([(run_id, step, datetime.utcnow())], RUN_LOG)
+    row = spark.createDataFrame([(run_id, step, _utc_now())], RUN_LOG)
     row.write.mode("append").parquet(f"{target.rstrip('/')}/run_log")
 
 
@@ -178,7 +182,7 @@ def provision_report(sources: Sources, target: str | None = None,
         return report_from_lines(lines, mode)
     spark = lines.sparkSession
     report_from_lines(lines, mode).schema  # analyse the whole plan before writing
-    run_id = int(datetime.utcnow().timestamp() * 1_000_000)
+    run_id = int(_utc_now().timestamp() * 1_000_000)
     _record_step(spark, target, run_id, "start")
     written_lines = replace_table(lines, target, "provision_lines")
     _record_step(spark, target, run_id, "lines")
