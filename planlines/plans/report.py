@@ -182,7 +182,7 @@ def provision_report(sources: Sources, target: str | None = None,
         return report_from_lines(lines, mode)
     spark = lines.sparkSession
     report_from_lines(lines, mode).schema  # analyse the whole plan before writing
-    run_id = int(_utc_now().timestamp() * 1_000_000)
+    run_id = int(datetime.now(UTC).timestamp() * 1_000_000)
     _record_step(spark, target, run_id, "start")
     written_lines = replace_table(lines, target, "provision_lines")
     _record_step(spark, target, run_id, "lines")
