@@ -36,11 +36,11 @@ from planlines.operators.lookups import (PROVISION_CODE_LOOKUPS, PROVISION_TEXT_
                                          RELATIONSHIP_LOOKUPS, Lookups, lookup_active,
                                          lookup_chain, lookup_composite, template_labels)
 from planlines.plans.services import SERVICE_PATHS_SQL, service_paths
-from planlines.sources.schemas import (FINAL_COLUMNS, GROUP_KEYS, LINE_COLUMNS,
+from planlines.sources.schemas import (DISPLAY_NAMES, FINAL_COLUMNS, GROUP_KEYS, LINE_COLUMNS,
                                        RUN_LOG, STAGING_CODE_COLUMNS, STAGING_COLUMNS)
 from planlines.session import scratch_path, spread_input
-from planlines.sources.tables import (Sources, ensure_table, load_sources, read_table,
-                                      replace_table, write_clustered)
+from planlines.sources.tables import (Sources, ensure_table, load_sources, project_report,
+                                      read_table, replace_table, write_clustered)
 
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 JOIN_KEYS = GROUP_KEYS[:4]
@@ -229,6 +229,19 @@ def lines_export_sorted(lines: DataFrame) -> DataFrame:
     return lines.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
 
 
+FINAL_EXPORT_ORDER = ["product_id", "template_type", "product_type", "limit_for_id",
+                      "service_name", "network_name", "provision_type", "applies_to_id",
+                      "applies_to_order"]
+
+
+def final_export_sorted(final: DataFrame) -> DataFrame:
+    """The final report in reading order (product, template, product type, limit-for id,
+    service, network, provision type, applies-to id and order; NULLs first), with the
+    display names people read in exported files."""
+    ordered = final.orderBy(*[F.col(k).asc_nulls_first() for k in FINAL_EXPORT_ORDER])
+    return project_report(ordered, FINAL_COLUMNS, DISPLAY_NAMES)
+
+
 def write_sorted_export(lines: DataFrame, path: str) -> DataFrame:
     """Write the export in reading order; Spark keeps a global sort across output files."""
     lines_export_sorted(lines).write.mode("errorifexists").parquet(path)
@@ -347,6 +360,14 @@ def keyed_staging_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store_keyed_staging(staging, f"{_scratch(spark, 'staging')}/keyed_staging")
 
 
+def final_export_sorted_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Builds the final report and writes it in reading order with display names."""
+    final = report_from_lines(_report_inputs(spark, sf_dir)[1])
+    path = f"{_scratch(spark, 'export')}/final_options"
+    final_export_sorted(final).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def lines_export_sorted_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     _, lines = _report_inputs(spark, sf_dir)
     return lines_export_sorted(lines)
@@ -464,6 +485,7 @@ OPTION_GROUPS_SQL = option_groups_sql(PROVISION_LINES_SQL)
 FINAL_OPTIONS_SQL = final_options_sql(PROVISION_LINES_SQL, SENTINEL)
 FINAL_OPTIONS_NULL_SAFE_SQL = final_options_sql(PROVISION_LINES_SQL, NULL_SAFE)
 LINES_EXPORT_SORTED_SQL = PROVISION_LINES_SQL
+FINAL_EXPORT_SORTED_SQL = FINAL_OPTIONS_SQL
 PROVISION_REPORT_SQL = FINAL_OPTIONS_SQL
 
 _FIRST_PROVISION_TYPE = ("(SELECT trim(label, ' ') FROM code_lookup WHERE domain = 'provision_type' "

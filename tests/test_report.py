@@ -221,3 +221,17 @@ def test_report_rerun_replaces_tables(spark, scratch):
     assert tables["final_options"].count() == 1
     steps = [r["step"] for r in spark.read.parquet(f"{scratch}/run_log").collect()]
     assert Counter(steps) == Counter({"start": 2, "lines": 2, "groups": 2, "final": 2})
+
+
+def test_final_export_reading_order_and_names(spark):
+    src = sources(spark, facts=[fact(record_id=i, provision_id=100 + i, applies_to_id=100 + i,
+                                     applies_to_order=1, product_id=1 + i % 2)
+                                for i in range(6)],
+                  product=[{"product_id": 1, "product_type_code": 1},
+                           {"product_id": 2, "product_type_code": 1}],
+                  product_history=[{"product_id": p, "template_code": 1, "status": "A"}
+                                   for p in (1, 2)])
+    rows = report.final_export_sorted(report.provision_report(src)).collect()
+    assert rows[0].__fields__[:4] == ["Product Id", "Template Type", "Product Type", "Options"]
+    keys = [(r["Product Id"], r["Applies To Id"]) for r in rows]
+    assert keys == sorted(keys) and len(keys) == 6
