@@ -9,11 +9,11 @@ lost executor only recomputes one step.  Nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlines.functions.text import PATH_SEPARATOR, prepend_path
-from planlines.session import scratch_path
+from planlines.sources.tables import cut_lineage
 
 
 # Doubling resolves chains of up to 2**62 nodes, far beyond any real tree.
@@ -35,21 +35,6 @@ def union_levels(levels: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _cut(df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
-    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
-
-    Lineage ends at the written files, so a lost executor recomputes nothing
-    upstream, and later reads still get column pruning and statistics.
-    ``metrics`` are aggregate expressions observed while the rows are written,
-    so they cost no extra pass; their values come back as a dict.
-    """
-    path = scratch_path(df.sparkSession, "level")
-    observed = Observation()
-    source = df.observe(observed, *metrics) if metrics else df
-    source.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path), (observed.get if metrics else {})
-
-
 def walk_down(nodes: DataFrame, seeds: DataFrame, node_id: str, parent: str,
               extend, max_depth: int | None = 100) -> DataFrame:
     """Breadth-first walk from ``seeds`` down to every reachable node.
@@ -60,16 +45,17 @@ def walk_down(nodes: DataFrame, seeds: DataFrame, node_id: str, parent: str,
     when a node sits deeper than ``max_depth``.
     """
     rows = F.count(F.lit(1)).alias("rows")
-    by_parent, _ = _cut(nodes.repartition(F.col(parent)))
-    frontier, seen = _cut(seeds, rows)
+    by_parent, _ = cut_lineage(nodes.repartition(F.col(parent)))
+    frontier, seen = cut_lineage(seeds, rows)
     levels = [frontier]
     depth = 0
     while seen["rows"] > 0:
         depth += 1
         child = by_parent.alias("c").join(frontier.alias("f"),
                                           F.col(f"c.{parent}") == F.col(f"f.{node_id}"))
-        frontier, seen = _cut(child.select(F.col(f"c.{node_id}").alias(node_id), *extend(),
-                                           F.lit(depth).cast("bigint").alias("depth")), rows)
+        level = child.select(F.col(f"c.{node_id}").alias(node_id), *extend(),
+                             F.lit(depth).cast("bigint").alias("depth"))
+        frontier, seen = cut_lineage(level, rows)
         if max_depth is not None and depth > max_depth and seen["rows"] > 0:
             raise HierarchyTooDeep(f"hierarchy is deeper than {max_depth} levels")
         levels.append(frontier)
@@ -95,7 +81,7 @@ def hierarchy_paths(nodes: DataFrame, node_id: str = "service_id", parent: str =
     """
     progress = [F.count_if(F.col("_above").isNotNull()).alias("open"),
                 F.max(F.when(F.col("_above").isNull(), F.col("depth"))).alias("deepest")]
-    stretch, stats = _cut(nodes.select(
+    stretch, stats = cut_lineage(nodes.select(
         F.col(node_id).alias("_node"), F.col(parent).alias("_above"),
         F.col(name).cast("string").alias("name_path"),
         F.col(node_id).cast("string").alias("id_path"),
@@ -116,8 +102,8 @@ def hierarchy_paths(nodes: DataFrame, node_id: str = "service_id", parent: str =
             prepend_path(F.col("lo.id_path"), F.col("hi.id_path"), sep).alias("id_path"),
             F.concat(F.col("lo._ids"), F.col("hi._ids")).alias("_ids"),
             (F.col("lo.depth") + F.col("hi.depth") + F.lit(1)).alias("depth"))
-        stretch, stats = _cut(stretch.where(F.col("_above").isNull()).unionByName(longer),
-                              *progress)
+        stretch, stats = cut_lineage(
+            stretch.where(F.col("_above").isNull()).unionByName(longer), *progress)
     else:
         raise HierarchyTooDeep("hierarchy did not resolve; chains are too long")
     return stretch.select(F.col("_node").alias(node_id), "name_path", "id_path", "depth")

@@ -39,8 +39,9 @@ from planlines.plans.services import SERVICE_PATHS_SQL, service_paths
 from planlines.sources.schemas import (DISPLAY_NAMES, FINAL_COLUMNS, GROUP_KEYS, LINE_COLUMNS,
                                        RUN_LOG, STAGING_CODE_COLUMNS, STAGING_COLUMNS)
 from planlines.session import scratch_path, spread_input
-from planlines.sources.tables import (Sources, ensure_table, load_sources, project_report,
-                                      read_table, replace_table, write_clustered)
+from planlines.sources.tables import (Sources, cut_lineage, ensure_table, load_sources,
+                                      project_report, read_table, replace_table,
+                                      write_clustered)
 
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 JOIN_KEYS = GROUP_KEYS[:4]
@@ -73,12 +74,18 @@ def product_dimension(sources: Sources, lookups: Lookups, dedupe: bool = True) -
 
 
 def bounded_broadcast_bytes(df: DataFrame, text_columns: list[str], max_bytes: int) -> DataFrame:
-    """Broadcast ``df`` only if its measured size (rows and text bytes) is under ``max_bytes``."""
-    stats = df.agg(F.count(F.lit(1)).alias("rows"),
-                   *[F.sum(F.octet_length(c)).alias(f"_{i}") for i, c in enumerate(text_columns)]
-                   ).first()
-    size = stats["rows"] * 64 + sum((stats[f"_{i}"] or 0) for i in range(len(text_columns)))
-    return F.broadcast(df) if size <= max_bytes else df
+    """``df`` written once to the checkpoint folder, hinted for broadcast only when small.
+
+    Its row count and text bytes are observed while it is written, so the
+    size check costs no extra pass and the dimension is never computed twice.
+    A row is counted as 64 bytes plus its text.
+    """
+    metrics = [F.count(F.lit(1)).alias("rows")] + [
+        F.coalesce(F.sum(F.octet_length(c)), F.lit(0)).alias(f"_{i}")
+        for i, c in enumerate(text_columns)]
+    written, stats = cut_lineage(df, *metrics)
+    size = stats["rows"] * 64 + sum(stats[f"_{i}"] for i in range(len(text_columns)))
+    return F.broadcast(written) if size <= max_bytes else written
 
 
 def service_name_dimension(paths: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES

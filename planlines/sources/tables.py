@@ -16,11 +16,12 @@ import datetime as _dt
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 from pyspark.sql.utils import AnalysisException
 
+from planlines.session import scratch_path
 from planlines.sources.schemas import SOURCE_SCHEMAS
 
 COMMIT_LOG = "_commits"
@@ -79,6 +80,21 @@ def load_sources(spark: SparkSession, namespace: str) -> Sources:
     return Sources(*[read_source(spark, namespace, name) for name in REPORT_SOURCES])
 
 
+def cut_lineage(df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    Lineage ends at the written files, so a lost executor recomputes nothing
+    upstream, and later reads still get column pruning and statistics.
+    ``metrics`` are aggregate expressions observed while the rows are written,
+    so they cost no extra pass; their values come back as a dict.
+    """
+    path = scratch_path(df.sparkSession, "cut")
+    observed = Observation()
+    source = df.observe(observed, *metrics) if metrics else df
+    source.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path), (observed.get if metrics else {})
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write a result to a new table and return it read back; refuses to overwrite."""
     df.write.mode("errorifexists").parquet(path)
