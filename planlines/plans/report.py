@@ -38,12 +38,11 @@ from planlines.operators.lookups import (PROVISION_CODE_LOOKUPS, PROVISION_TEXT_
 from planlines.plans.services import SERVICE_PATHS_SQL, service_paths
 from planlines.sources.schemas import (DISPLAY_NAMES, FINAL_COLUMNS, GROUP_KEYS, LINE_COLUMNS,
                                        RUN_LOG, STAGING_CODE_COLUMNS, STAGING_COLUMNS)
-from planlines.session import scratch_path, spread_input
+from planlines.session import max_broadcast_bytes, scratch_path, spread_input
 from planlines.sources.tables import (Sources, cut_lineage, ensure_table, load_sources,
                                       project_report, read_table, replace_table,
                                       write_clustered)
 
-DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 JOIN_KEYS = GROUP_KEYS[:4]
 
 
@@ -70,7 +69,7 @@ def product_dimension(sources: Sources, lookups: Lookups, dedupe: bool = True) -
     dim = dim.distinct() if dedupe else dim
     # Products grow with the data: broadcast only under a measured bound.
     return bounded_broadcast_bytes(dim, ["template_type", "product_type"],
-                                   DEFAULT_MAX_BROADCAST_BYTES)
+                                   max_broadcast_bytes(dim.sparkSession))
 
 
 def bounded_broadcast_bytes(df: DataFrame, text_columns: list[str], max_bytes: int) -> DataFrame:
@@ -88,11 +87,11 @@ def bounded_broadcast_bytes(df: DataFrame, text_columns: list[str], max_bytes: i
     return F.broadcast(written) if size <= max_bytes else written
 
 
-def service_name_dimension(paths: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
-                           ) -> DataFrame:
+def service_name_dimension(paths: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """``(service_id, name_path)``, one row per distinct path name of a service."""
     names = paths.select(F.col("service_id").alias("_path_service_id"), "name_path").distinct()
-    return bounded_broadcast_bytes(names, ["name_path"], max_bytes)
+    return bounded_broadcast_bytes(names, ["name_path"],
+                                   max_bytes or max_broadcast_bytes(paths.sparkSession))
 
 
 def build_dimensions(sources: Sources, paths: DataFrame | None = None,
@@ -215,13 +214,17 @@ def keyed_staging(sources: Sources, paths: DataFrame | None = None) -> DataFrame
     Same joins as stage 1 without any deduplication, plus the record id, the
     decimal value, the options of the matching group (NULL when none; one row
     per match) and the raw codes.  Made distinct over its 41 line columns it
-    equals :func:`provision_lines`.
+    equals :func:`provision_lines`, so the groups are built from exactly that:
+    the fact is decoded once, written, and both the staging rows and the lines
+    behind the groups are read from the written decode.
     """
     if paths is None:
         paths = service_paths(sources.service, sources.service_history)
     exact = build_dimensions(sources, paths, dedupe_products=False)
-    decoded = decode_facts(sources.provision_history, exact)
-    groups = option_groups(provision_lines(sources, build_dimensions(sources, paths)))
+    decoded, _ = cut_lineage(decode_facts(sources.provision_history, exact)
+                             .select("record_id", *LINE_COLUMNS, "value",
+                                     *STAGING_CODE_COLUMNS))
+    groups = option_groups(decoded.select(*LINE_COLUMNS).distinct())
     with_options = join_open_ended(decoded, groups, JOIN_KEYS, "effective_to", SENTINEL,
                                    how="left")
     return with_options.select(*STAGING_COLUMNS)

@@ -75,6 +75,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Largest dimension (products, service paths) hinted for broadcast, in bytes.  Every
+# executor and the driver hold a copy, so the bound is kept well below executor memory;
+# larger dimensions shuffle-join, and AQE may still split skewed keys.
+MAX_BROADCAST_BYTES_CONF = "spark.planlines.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_BYTES_CONF, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 

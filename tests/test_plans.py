@@ -57,3 +57,23 @@ def test_grouping_and_join_back_shuffle_on_group_keys(stages):
     assert "ObjectHashAggregate" in _plan(groups) or "SortAggregate" in _plan(groups) \
         or "HashAggregate" in _plan(groups)
     assert "SortMergeJoin" in _plan(final) or "BroadcastHashJoin" in _plan(final)
+
+
+def test_large_dimensions_take_the_shuffled_join(spark, data_dir):
+    """With a zero broadcast bound, products and paths shuffle-join and give the same lines."""
+    from planlines.session import MAX_BROADCAST_BYTES_CONF
+    from tests.oracle import bag
+
+    sources = load_sources(spark, os.path.join(data_dir, "sf0.001"))
+    broadcast_lines = bag(tuple(r) for r in report.provision_lines(sources).collect())
+    spark.conf.set(MAX_BROADCAST_BYTES_CONF, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = report.provision_lines(sources)
+        shuffled_lines = bag(tuple(r) for r in lines.collect())
+        plan = _plan(lines)
+    finally:
+        spark.conf.unset(MAX_BROADCAST_BYTES_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    assert shuffled_lines == broadcast_lines
