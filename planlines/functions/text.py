@@ -6,7 +6,7 @@ code generation instead of round-tripping rows through Python.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,12 +88,32 @@ def option_text(line_type: Column, provision_type: Column, qualifier: Column,
     return _join_parts(parts)
 
 
-def render_option_text(kinds: Mapping[int, str] = DEFAULT_TYPE_KINDS) -> Column:
-    """:func:`option_text` over the standard decoded column names."""
-    c = F.col
-    return option_text(
-        c("line_type"), c("provision_type"), c("qualifier"), c("value_type_code"),
-        c("value"), c("value_unit"), c("value_min"), c("value_max"), c("value_text"),
-        c("value_increment"), c("period_type_code"), c("period_number"), c("period_unit"),
-        c("period_min"), c("period_max"), c("period_text"), c("applies_to"),
-        c("depends_on"), c("period_increment"), kinds=kinds)
+# The decoded columns a renderer receives, in the order :func:`option_text` takes them,
+# followed by the period text set id, which the default wording does not use.
+RENDER_INPUTS = [
+    "line_type", "provision_type", "qualifier", "value_type_code", "value", "value_unit",
+    "value_min", "value_max", "value_text", "value_increment", "period_type_code",
+    "period_number", "period_unit", "period_min", "period_max", "period_text", "applies_to",
+    "depends_on", "period_increment", "period_text_set_id",
+]
+
+Renderer = Callable[[Mapping[str, Column]], Column]
+
+
+def default_renderer(columns: Mapping[str, Column],
+                     kinds: Mapping[int, str] = DEFAULT_TYPE_KINDS) -> Column:
+    """The default wording: :func:`option_text` over the named decoded columns."""
+    return option_text(*[columns[name] for name in RENDER_INPUTS[:19]], kinds=kinds)
+
+
+def render_option_text(kinds: Mapping[int, str] = DEFAULT_TYPE_KINDS,
+                       renderer: Renderer | None = None) -> Column:
+    """The option text of a decoded row, by ``renderer`` (default wording when unset).
+
+    A renderer maps the named decoded columns (:data:`RENDER_INPUTS`) to one
+    Column, so any wording stays a native expression inside code generation.
+    """
+    columns = {name: F.col(name) for name in RENDER_INPUTS}
+    if renderer is None:
+        return default_renderer(columns, kinds)
+    return renderer(columns)

@@ -36,3 +36,16 @@ def join_open_ended(lines: DataFrame, groups: DataFrame, keys: list[str], end: s
         raise ValueError(f"unknown end-date mode {mode!r}")
     joined = lines.join(g, cond, how)
     return joined.drop(*[f"_g_{k}" for k in keys + [end]])
+
+
+def attach_path(df: DataFrame, paths: DataFrame, key: str = "service_id",
+                paths_key: str = "service_id", path: str = "name_path") -> DataFrame:
+    """Left-join each row to the path of its key.
+
+    A key with no path (unreachable, or absent from ``paths``) gets NULL and
+    keeps its row; a key with several paths (tied names) gets one row per path.
+    ``paths`` holds ``paths_key`` and ``path``; a broadcast hint on it is kept.
+    """
+    if paths_key == key:
+        return df.join(paths, key, "left")
+    return df.join(paths, F.col(key) == F.col(paths_key), "left").drop(paths_key)

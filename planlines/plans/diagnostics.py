@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from planlines.operators.aggregates import count_by
 from planlines.operators.joins import NULL_SAFE, OPEN_END_SENTINEL, SENTINEL, open_end_sentinel
 from planlines.plans.report import (FINAL_OPTIONS_NULL_SAFE_SQL, FINAL_OPTIONS_SQL,
                                     JOIN_KEYS, KEYED_STAGING_SQL, OPTION_GROUPS_SQL,
@@ -31,7 +32,7 @@ def _null_safe_on(left: list[str], right_prefix: str) -> list[Column]:
 
 
 def network_line_counts(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("network_name").agg(F.count(F.lit(1)).alias("line_count"))
+    return count_by(lines, "network_name", "line_count")
 
 
 def product_provision_counts(lines: DataFrame) -> DataFrame:

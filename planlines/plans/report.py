@@ -25,13 +25,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planlines.functions.status import is_active
-from planlines.functions.text import decimal_to_text, render_option_text, trim_label
+from planlines.functions.text import (Renderer, decimal_to_text, render_option_text,
+                                     trim_label)
+from planlines.operators.aggregates import distinct_rows
 from planlines.operators.concat import ordered_concat
-from planlines.operators.joins import NULL_SAFE, SENTINEL, join_open_ended
+from planlines.operators.joins import NULL_SAFE, SENTINEL, attach_path, join_open_ended
 from planlines.operators.lookups import (PROVISION_CODE_LOOKUPS, PROVISION_TEXT_LOOKUPS,
                                          RELATIONSHIP_LOOKUPS, Lookups, lookup_active,
                                          lookup_chain, lookup_composite, template_labels)
@@ -103,41 +105,49 @@ def build_dimensions(sources: Sources, paths: DataFrame | None = None,
                       service_name_dimension(paths))
 
 
-def decode_facts(facts: DataFrame, dims: Dimensions) -> DataFrame:
+def decode_facts(facts: DataFrame, dims: Dimensions, renderer: Renderer | None = None
+                 ) -> DataFrame:
     """Active fact rows with every label attached and ``option_text`` rendered.
 
     Keeps all fact columns, so the keyed staging table can reuse it; no row
-    is removed except by the inner product joins.
+    is removed except by the inner product joins.  ``renderer`` replaces the
+    default wording (see :func:`planlines.functions.text.render_option_text`).
     """
     active = facts.where(is_active("status"))
     if not active.isStreaming:
         active = spread_input(active, "record_id")
     with_products = active.join(dims.products, "product_id")
-    with_paths = with_products.join(
-        dims.service_names, F.col("service_id") == F.col("_path_service_id"), "left"
-    ).drop("_path_service_id").withColumn("service_name", trim_label(F.col("name_path"))) \
-     .drop("name_path")
+    with_paths = (attach_path(with_products, dims.service_names, "service_id",
+                              "_path_service_id")
+                  .withColumn("service_name", trim_label(F.col("name_path"))).drop("name_path"))
     decoded = lookup_active(with_paths, dims.lookups, PROVISION_CODE_LOOKUPS)
     decoded = lookup_composite(decoded, dims.lookups, PROVISION_TEXT_LOOKUPS)
     decoded = lookup_active(decoded, dims.lookups, RELATIONSHIP_LOOKUPS)
     return (decoded.withColumn("value_string", decimal_to_text(F.col("value")))
-            .withColumn("option_text", render_option_text()))
+            .withColumn("option_text", render_option_text(renderer=renderer)))
 
 
-def decoded_lines(facts: DataFrame, dims: Dimensions) -> DataFrame:
+def decoded_lines(facts: DataFrame, dims: Dimensions, renderer: Renderer | None = None
+                  ) -> DataFrame:
     """The 41 line columns of every decoded fact row, repeats kept."""
-    return decode_facts(facts, dims).select(*LINE_COLUMNS)
+    return decode_facts(facts, dims, renderer).select(*LINE_COLUMNS)
 
 
-def provision_lines(sources: Sources, dims: Dimensions | None = None) -> DataFrame:
-    """Stage 1: decoded, rendered and deduplicated provision lines (41 columns)."""
+def provision_lines(sources: Sources, dims: Dimensions | None = None,
+                    renderer: Renderer | None = None) -> DataFrame:
+    """Stage 1: decoded, rendered and deduplicated provision lines (41 columns).
+
+    The text is rendered before duplicates are removed, so two rows that
+    differ only in a code that is not a report column stay apart when their
+    texts differ.
+    """
     dims = dims or build_dimensions(sources)
-    return decoded_lines(sources.provision_history, dims).distinct()
+    return distinct_rows(decoded_lines(sources.provision_history, dims, renderer))
 
 
-def option_groups(lines: DataFrame) -> DataFrame:
+def option_groups(lines: DataFrame, sep: str = "") -> DataFrame:
     """Stage 2: one options string per group key; NULL keys form groups of their own."""
-    return ordered_concat(lines, GROUP_KEYS, "option_text", "applies_to_order").select(
+    return ordered_concat(lines, GROUP_KEYS, "option_text", "applies_to_order", sep).select(
         *GROUP_KEYS, "options")
 
 
@@ -147,6 +157,26 @@ def final_options(lines: DataFrame, groups: DataFrame, mode: str = SENTINEL) ->
     return joined.select(*FINAL_COLUMNS)
 
 
+def final_options_fused(lines: DataFrame, sep: str = "") -> DataFrame:
+    """Stages 2 and 3 in one shuffle, for the null-safe end-date rule only.
+
+    With ends compared null-safely every line meets exactly its own group, so
+    the group's string can be computed over a window on the five group keys
+    instead of an aggregate joined back: lines shuffle once, on the group
+    keys.  Lines with a NULL among the four plain keys would match nothing, so
+    they drop first.  The default rule pairs a NULL end with a 1900-01-01 end
+    across two groups, which a window cannot express; use :func:`final_options`.
+    """
+    keyed = lines
+    for key in JOIN_KEYS:
+        keyed = keyed.where(F.col(key).isNotNull())
+    piece = F.struct(F.col("applies_to_order").alias("o"),
+                     F.coalesce(F.col("option_text"), F.lit("")).alias("t"))
+    pieces = F.sort_array(F.collect_list(piece).over(Window.partitionBy(*GROUP_KEYS)))
+    options = F.array_join(F.transform(pieces, lambda p: p["t"]), sep)
+    return keyed.withColumn("options", options).select(*FINAL_COLUMNS)
+
+
 def filter_lines(lines: DataFrame, product_id: int | None = None,
                  provision_type: str | None = None, service_id: int | None = None,
                  product_type: str | None = None) -> DataFrame:
@@ -296,7 +326,10 @@ def final_options_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def final_options_null_safe_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _final_query(spark, sf_dir, NULL_SAFE)
+    """The null-safe final report on its own: one shuffle from lines to final rows."""
+    target = _scratch(spark, "report")
+    written = replace_table(_report_inputs(spark, sf_dir)[1], target, "provision_lines")
+    return replace_table(final_options_fused(written), target, "final_options_null_safe")
 
 
 def provision_report_query(spark: SparkSession, sf_dir: str) -> DataFrame:

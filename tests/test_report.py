@@ -235,3 +235,46 @@ def test_final_export_reading_order_and_names(spark):
     assert rows[0].__fields__[:4] == ["Product Id", "Template Type", "Product Type", "Options"]
     keys = [(r["Product Id"], r["Applies To Id"]) for r in rows]
     assert keys == sorted(keys) and len(keys) == 6
+
+
+def test_fused_final_equals_null_safe_join(group_lines):
+    joined = report.final_options(group_lines, report.option_groups(group_lines), NULL_SAFE)
+    fused = report.final_options_fused(group_lines)
+    assert fused.columns == FINAL_COLUMNS
+    assert Counter(tuple(r) for r in fused.collect()) == Counter(
+        tuple(r) for r in joined.collect())
+
+
+def test_fused_final_on_real_lines(spark, data_dir):
+    import os
+
+    from planlines.sources.tables import load_sources
+    lines = report.provision_lines(load_sources(spark, os.path.join(data_dir, "odd"))).cache()
+    joined = report.final_options(lines, report.option_groups(lines), NULL_SAFE)
+    fused = report.final_options_fused(lines)
+    assert Counter(tuple(r) for r in fused.collect()) == Counter(
+        tuple(r) for r in joined.collect())
+    lines.unpersist()
+
+
+def test_custom_renderer_and_separator(spark):
+    src = sources(spark, facts=[fact(), fact(record_id=2, provision_id=101, applies_to_order=2,
+                                             value="30.00")])
+
+    def terse(c):
+        return F.concat_ws("=", c["provision_type"], c["value"].cast("string"))
+
+    lines = report.provision_lines(src, renderer=terse)
+    # The renderer sees labels as decoded: the provision type is already trimmed.
+    assert sorted(r["option_text"] for r in lines.collect()) == ["Copay=20.00", "Copay=30.00"]
+    (group,) = report.option_groups(lines, sep=" | ").collect()
+    assert group["options"] == "Copay=20.00 | Copay=30.00"
+
+
+def test_attach_path_keeps_rows_and_multiplies_on_ties(spark):
+    from planlines.operators.joins import attach_path
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "service_id bigint, v string")
+    paths = spark.createDataFrame([(1, "x"), (1, "y"), (2, None)],
+                                  "service_id bigint, name_path string")
+    got = Counter((r["service_id"], r["name_path"]) for r in attach_path(rows, paths).collect())
+    assert got == Counter({(1, "x"): 1, (1, "y"): 1, (2, None): 1, (3, None): 1})
