@@ -45,7 +45,7 @@ def walk_down(nodes: DataFrame, seeds: DataFrame, node_id: str, parent: str,
     when a node sits deeper than ``max_depth``.
     """
     rows = F.count(F.lit(1)).alias("rows")
-    by_parent, _ = cut_lineage(nodes.repartition(F.col(parent)))
+    by_parent, _ = cut_lineage(nodes)
     frontier, seen = cut_lineage(seeds, rows)
     levels = [frontier]
     depth = 0
