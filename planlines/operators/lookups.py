@@ -91,7 +91,8 @@ class Lookups:
         self._code_rows = code_lookup.count()
         self._text_rows = text_lookup.count()
 
-    def _codes(self, slice_df: DataFrame) -> DataFrame:
+    def broadcast_codes(self, slice_df: DataFrame) -> DataFrame:
+        """Hint a slice of the code table for broadcast; the table row count bounds it."""
         return bounded_broadcast(slice_df, self.max_rows, self._code_rows)
 
     def active_labels(self, domain: str, trimmed_status: bool = False) -> DataFrame:
@@ -103,7 +104,7 @@ class Lookups:
         prefix = prefix or lookup.label
         labels = self.active_labels(lookup.domain, lookup.trimmed_status)
         label = F.trim(F.col("label")) if lookup.trim_label else F.col("label")
-        return self._codes(labels.select(F.col("code").alias(f"_{prefix}_code"),
+        return self.broadcast_codes(labels.select(F.col("code").alias(f"_{prefix}_code"),
                                          label.alias(lookup.label)))
 
     def text(self, lookup: TextLookup) -> DataFrame:
@@ -166,7 +167,7 @@ def template_labels(product: DataFrame, product_history: DataFrame,
     No latest-version rule: two active templates give two rows.  Repeats are kept.
     """
     history = product_history.where(is_active("status")).select("product_id", "template_code")
-    templates = lookups._codes(lookups.active_labels("template_type").select(
+    templates = lookups.broadcast_codes(lookups.active_labels("template_type").select(
         F.col("code").alias("_template_code"), F.col("label").alias("template_type")))
     return (product.select("product_id").join(history, "product_id")
             .join(templates, F.col("template_code") == F.col("_template_code"))
