@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlines.functions.text import PATH_SEPARATOR
-from planlines.operators.hierarchy import filter_roots, hierarchy_paths, walk_down
+from planlines.operators.hierarchy import filter_roots, hierarchy_paths
 from planlines.operators.versions import latest_active_version, max_active_date
 from planlines.sources.tables import read_source
 
@@ -80,22 +80,23 @@ def unreachable_services(service: DataFrame, service_history: DataFrame,
                          paths: DataFrame) -> DataFrame:
     """Current services with no path, and why: a dangling parent chain or a cycle.
 
-    Every ancestor of an unreachable service is unreachable too, so its parent
-    chain either leaves the current services (``dangling``) or loops.  The
-    walk starts at unreachable services whose parent is not current and goes
-    down with no depth limit; whatever it does not reach lies on or below a
-    cycle.
+    A parent of an unreachable service is either not current or unreachable
+    itself, so its chain of current parents either leaves the current services
+    (``dangling``) or loops (``cycle``).  Each service whose parent is not
+    current is made the root of a second walk over the unreachable services;
+    whatever that walk reaches dangles, the rest lies on or below a cycle.
+    The walk uses the same doubling steps as the paths, with no depth limit.
     """
     current = current_services(service, service_history).select("service_id", "parent_id")
     unreached = current.join(paths.select("service_id"), "service_id", "left_anti").distinct()
     current_ids = current.select(F.col("service_id").alias("_cid")).distinct()
-    broken = (unreached.join(current_ids, F.col("parent_id") == F.col("_cid"), "left_anti")
-              .select("service_id", F.lit(0).cast("bigint").alias("depth")))
-    dangling = walk_down(unreached, broken, "service_id", "parent_id", lambda: [],
-                         max_depth=None).select("service_id").distinct()
-    marked = dangling.withColumn("cause", F.lit("dangling"))
+    rooted = unreached.join(current_ids, F.col("parent_id") == F.col("_cid"), "left").select(
+        "service_id", F.when(F.col("_cid").isNotNull(), F.col("parent_id")).alias("parent_id"),
+        F.lit("").alias("name"))
+    dangling = (hierarchy_paths(rooted, "service_id", "parent_id", "name", max_depth=None)
+                .select("service_id").distinct().withColumn("cause", F.lit("dangling")))
     return (unreached.select("service_id").distinct()
-            .join(marked, "service_id", "left")
+            .join(dangling, "service_id", "left")
             .select("service_id", F.coalesce("cause", F.lit("cycle")).alias("cause")))
 
 
