@@ -2,31 +2,51 @@
 
 Each write carries the complete new rows of the keys it touches, tagged with
 its batch id.  The current table is, for every key, the rows of the newest
-batch that wrote it.  Writes go to a fresh folder and become visible only when
-a row naming that folder is appended to the log's own commit list; a batch id
-that is already committed is skipped, so a micro-batch replayed after a
-failure changes nothing.  Nothing is ever deleted.
+batch that wrote it.  A write goes to a fresh folder and becomes visible only
+when a row naming that folder is appended to the log's own commit list; a
+batch id that is already committed is skipped, so a micro-batch replayed after
+a failure changes nothing.  Nothing is ever deleted.
+
+Rows are stored as ``data/folder=<write>/_bucket=<n>/``, the bucket being a
+hash of one key column.  A reader that needs only some keys names their
+buckets, and Spark prunes every other bucket's files, so the work of a
+micro-batch follows the keys it touches rather than the size of the history.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "_batch"
+BUCKET = "_bucket"
+FOLDER = "folder"
+DEFAULT_BUCKETS = 64
 _COMMITS = StructType([StructField("batch_id", LongType(), False),
                        StructField("folder", StringType(), False)])
 
 
 class KeyedLog:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str],
+                 bucket_column: str | None = None, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
+        self.bucket_column = bucket_column or keys[0]
+        self.buckets = buckets
+
+    def bucket_of(self, column: Column) -> Column:
+        """The storage bucket of a value of the bucket column."""
+        return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """Buckets holding the keys of ``rows``; at most ``buckets`` small integers."""
+        return [r[0] for r in rows.select(self.bucket_of(F.col(self.bucket_column)))
+                .distinct().collect()]
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -34,38 +54,41 @@ class KeyedLog:
         except AnalysisException:
             return None
 
-    def committed_folders(self) -> dict[int, str]:
-        """Batch id -> folder; one small row per committed batch."""
+    def is_committed(self, batch_id: int) -> bool:
         commits = self._commits()
-        if commits is None:
-            return {}
-        out: dict[int, str] = {}
-        for row in commits.orderBy("batch_id", "folder").collect():
-            out.setdefault(row["batch_id"], row["folder"])
-        return out
+        return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Replace the keys present in ``rows``; returns False if the batch was already in."""
-        if batch_id in self.committed_folders():
+        if self.is_committed(batch_id):
             return False
         folder = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")) \
-            .write.mode("errorifexists").parquet(f"{self.path}/data/{folder}")
+        (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+         .withColumn(BUCKET, self.bucket_of(F.col(self.bucket_column)))
+         .write.mode("errorifexists").partitionBy(BUCKET)
+         .parquet(f"{self.path}/data/{FOLDER}={folder}"))
         self.spark.createDataFrame([(batch_id, folder)], _COMMITS) \
             .write.mode("append").parquet(f"{self.path}/_batches")
         return True
 
-    def read(self, schema: StructType | None = None) -> DataFrame | None:
-        """Current rows: per key, those written by the newest batch that touched it."""
-        folders = self.committed_folders()
-        if not folders:
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """Current rows: per key, those written by the newest batch that touched it.
+
+        With ``buckets`` only those buckets are read; pass the buckets of the
+        keys wanted (:meth:`buckets_of`).
+        """
+        commits = self._commits()
+        if commits is None:
             return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(StructType(schema.fields + [StructField(BATCH, LongType())]))
-        data = reader.parquet(*[f"{self.path}/data/{f}" for f in folders.values()])
+        data = (self.spark.read.option("basePath", f"{self.path}/data")
+                .parquet(f"{self.path}/data"))
+        if buckets is not None:
+            data = data.where(F.col(BUCKET).isin(buckets))
+        # Written but never committed folders (a stopped batch) are not part of the table.
+        committed = commits.select(F.col("folder").alias(FOLDER)).distinct()
+        data = data.join(committed, FOLDER, "left_semi")
         latest = data.groupBy(*self.keys).agg(F.max(BATCH).alias("_latest")).select(
             *[F.col(k).alias(f"_l_{k}") for k in self.keys], "_latest")
         cond = [F.col(k).eqNullSafe(F.col(f"_l_{k}")) for k in self.keys]
         cond.append(F.col(BATCH) == F.col("_latest"))
-        return data.join(latest, cond, "left_semi").drop(BATCH)
+        return data.join(latest, cond, "left_semi").drop(BATCH, BUCKET, FOLDER)
