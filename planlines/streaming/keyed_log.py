@@ -5,7 +5,8 @@ its batch id.  The current table is, for every key, the rows of the newest
 batch that wrote it.  A write goes to a fresh folder and becomes visible only
 when a row naming that folder is appended to the log's own commit list; a
 batch id that is already committed is skipped, so a micro-batch replayed after
-a failure changes nothing.  Nothing is ever deleted.
+a failure changes nothing.  Nothing is ever deleted: :meth:`KeyedLog.compact`
+writes the current rows as a new base, and readers skip every write before it.
 
 Rows are stored as ``data/folder=<write>/_bucket=<n>/``, the bucket being a
 hash of one key column.  A reader that needs only some keys names their
@@ -19,15 +20,17 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "_batch"
 BUCKET = "_bucket"
 FOLDER = "folder"
 DEFAULT_BUCKETS = 64
+# One row per committed write; ``base`` marks a compaction that holds every current row.
 _COMMITS = StructType([StructField("batch_id", LongType(), False),
-                       StructField("folder", StringType(), False)])
+                       StructField("folder", StringType(), False),
+                       StructField("base", BooleanType(), True)])
 
 
 class KeyedLog:
@@ -67,8 +70,40 @@ class KeyedLog:
          .withColumn(BUCKET, self.bucket_of(F.col(self.bucket_column)))
          .write.mode("errorifexists").partitionBy(BUCKET)
          .parquet(f"{self.path}/data/{FOLDER}={folder}"))
-        self.spark.createDataFrame([(batch_id, folder)], _COMMITS) \
+        self._commit(batch_id, folder, False)
+        return True
+
+    def _commit(self, batch_id: int, folder: str, base: bool) -> None:
+        self.spark.createDataFrame([(batch_id, folder, base)], _COMMITS) \
             .write.mode("append").parquet(f"{self.path}/_batches")
+
+    def _visible(self, commits: DataFrame) -> DataFrame:
+        """Commits a reader needs: the newest base and every write after it."""
+        newest = (commits.where(F.col("base")).orderBy(F.desc("batch_id"), F.desc("folder"))
+                  .limit(1).collect())
+        if not newest:
+            return commits
+        base = newest[0]
+        return commits.where((F.col("batch_id") > base["batch_id"])
+                             | (F.col("folder") == base["folder"]))
+
+    def compact(self) -> bool:
+        """Write the current rows as one base, so reads stop scanning older writes.
+
+        Call it between batches (the log has one writer).  The base carries the
+        newest committed batch id, so writes after it still replace its keys.
+        """
+        commits = self._commits()
+        current = self.read()
+        if commits is None or current is None:
+            return False
+        top = commits.agg(F.max("batch_id")).first()[0]
+        folder = f"c{top:012d}-{uuid.uuid4().hex[:8]}"
+        (current.withColumn(BATCH, F.lit(top).cast("bigint"))
+         .withColumn(BUCKET, self.bucket_of(F.col(self.bucket_column)))
+         .write.mode("errorifexists").partitionBy(BUCKET)
+         .parquet(f"{self.path}/data/{FOLDER}={folder}"))
+        self._commit(top, folder, True)
         return True
 
     def read(self, buckets: list[int] | None = None) -> DataFrame | None:
@@ -85,7 +120,7 @@ class KeyedLog:
         if buckets is not None:
             data = data.where(F.col(BUCKET).isin(buckets))
         # Written but never committed folders (a stopped batch) are not part of the table.
-        committed = commits.select(F.col("folder").alias(FOLDER)).distinct()
+        committed = self._visible(commits).select(F.col("folder").alias(FOLDER)).distinct()
         data = data.join(committed, FOLDER, "left_semi")
         latest = data.groupBy(*self.keys).agg(F.max(BATCH).alias("_latest")).select(
             *[F.col(k).alias(f"_l_{k}") for k in self.keys], "_latest")
