@@ -40,8 +40,8 @@ def walk_down(nodes: DataFrame, seeds: DataFrame, node_id: str, parent: str,
     """Breadth-first walk from ``seeds`` down to every reachable node.
 
     ``seeds`` has ``node_id`` and any carried columns plus ``depth``;
-    ``extend(child, frontier)`` returns the carried columns of a child row given
-    the joined child and frontier aliases.  Raises :class:`HierarchyTooDeep`
+    ``extend()`` returns the carried columns of a child row as expressions over
+    the joined aliases ``c`` (the child node) and ``f`` (its parent's frontier row).  Raises :class:`HierarchyTooDeep`
     when a node sits deeper than ``max_depth``.
     """
     rows = F.count(F.lit(1)).alias("rows")

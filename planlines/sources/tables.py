@@ -120,9 +120,11 @@ def replace_table(df: DataFrame, target: str, table: str, version: int | None =
     """Full refresh of ``table`` under ``target``: write a new version, then commit it."""
     spark = df.sparkSession
     version = version or new_version()
-    df.write.mode("errorifexists").parquet(_version_path(target, table, version))
+    path = _version_path(target, table, version)
+    df.write.mode("errorifexists").parquet(path)
     _commit(spark, target, table, version, REPLACE)
-    return read_table(spark, target, table)
+    # The table is now exactly this version: no delta has been committed on top of it.
+    return spark.read.parquet(path)
 
 
 def append_table(df: DataFrame, target: str, table: str, version: int | None = None) -> DataFrame:
