@@ -29,9 +29,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--product-type")
     parser.add_argument("--mode", choices=[SENTINEL, NULL_SAFE], default=SENTINEL)
     parser.add_argument("--refresh", action="store_true")
+    parser.add_argument("--shuffle-partitions", type=int,
+                        help="starting shuffle width; about input bytes / 256 MB")
     args = parser.parse_args(argv)
 
-    spark = build_session()
+    spark = build_session(shuffle_partitions=args.shuffle_partitions)
     sources = load_sources(spark, args.sources)
     if args.refresh:
         final = refresh_report(sources, args.target)

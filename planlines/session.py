@@ -25,13 +25,27 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Shuffles start wide and AQE merges partitions towards this size; it cannot split
+    # them, so the starting count must suit the largest input (see build_session).
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
+# Starting shuffle width on a cluster: at ~256 MB per partition this covers about
+# 1 TB per shuffle; larger runs pass ``shuffle_partitions``.
+CLUSTER_SHUFFLE_PARTITIONS = 4096
+
 
 def build_session(master: str | None = None, app_name: str = "planlines",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the report relies on."""
+    """Create (or reuse) a session with the settings the report relies on.
+
+    On a cluster, shuffles start at ``shuffle_partitions`` (default
+    :data:`CLUSTER_SHUFFLE_PARTITIONS`) and AQE coalesces them down to the
+    advisory size, so small runs end with few tasks and large ones never put
+    more than a partition's worth of rows in one task.  Local sessions keep
+    Spark's own default unless a width is given.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -43,6 +57,11 @@ def build_session(master: str | None = None, app_name: str = "planlines",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if shuffle_partitions:
+        spark.conf.set(initial, str(shuffle_partitions))
+    elif not spark.sparkContext.master.startswith("local") and not spark.conf.get(initial, None):
+        spark.conf.set(initial, str(CLUSTER_SHUFFLE_PARTITIONS))
     return spark
 
 
