@@ -118,7 +118,12 @@ def spread_input(df: DataFrame, key: str) -> DataFrame:
     keep the heaviest stage on one or two cores.  ``key`` should be unique
     (a record id), which makes the split even and deterministic on retry.
     """
-    cores = default_parallelism(df.sparkSession)
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = default_parallelism(df.sparkSession)
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, F.col(key))
