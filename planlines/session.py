@@ -28,6 +28,10 @@ RECOMMENDED_CONF = {
     # Shuffles start wide and AQE merges partitions towards this size; it cannot split
     # them, so the starting count must suit the largest input (see build_session).
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Streamed lines are deduplicated across all batches, so their state grows with the
+    # table; RocksDB keeps it on local disk instead of executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 # Starting shuffle width on a cluster: at ~256 MB per partition this covers about
