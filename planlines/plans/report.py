@@ -13,7 +13,8 @@ Stage 3, :func:`final_options`: every line joined back to its group's options.
 The default end-date rule reads a NULL end as 1900-01-01 on both sides, so a
 line whose key has both a NULL-end and a 1900-01-01-end group appears twice,
 and lines with a NULL applies-to id or provision type drop out.  The
-``null_safe`` mode keeps the two ends apart.
+``null_safe`` mode keeps the two ends apart; when only that final table is
+wanted, :func:`final_options_fused` builds it with one shuffle.
 
 Plan shape: the code tables are broadcast behind a size check; the product
 dimension is built once (five small tables) and joined to the fact once; the
