@@ -45,11 +45,14 @@ def test_scans_read_only_the_columns_used(spark, data_dir):
     assert "name" not in schema
 
 
-def test_status_filter_sits_below_the_joins(stages):
+def test_status_filter_sits_on_the_fact_scan(stages):
     lines, _, _ = stages
-    plan = lines._jdf.queryExecution().optimizedPlan().toString()
-    fact_scan = plan.rindex("record_id#")
-    assert "rtrim" in plan[:fact_scan]
+    plan = _plan(lines).splitlines()
+    scans = [i for i, line in enumerate(plan)
+             if "FileScan parquet" in line and "record_id" in line]
+    assert scans, "no scan of the fact table"
+    above = " ".join(plan[max(0, scans[0] - 3):scans[0]])
+    assert "Filter" in above and "rtrim" in above
 
 
 def test_grouping_and_join_back_shuffle_on_group_keys(stages):

@@ -278,3 +278,15 @@ def test_attach_path_keeps_rows_and_multiplies_on_ties(spark):
                                   "service_id bigint, name_path string")
     got = Counter((r["service_id"], r["name_path"]) for r in attach_path(rows, paths).collect())
     assert got == Counter({(1, "x"): 1, (1, "y"): 1, (2, None): 1, (3, None): 1})
+
+
+def test_report_does_not_depend_on_input_layout(spark, data_dir):
+    import os
+
+    from planlines.sources.tables import Sources, load_sources
+    from tests.oracle import bag
+    base = load_sources(spark, os.path.join(data_dir, "sf0.001"))
+    shuffled = Sources(*[getattr(base, name).repartition(5).sortWithinPartitions(
+        F.rand(seed=7)) for name in Sources.__dataclass_fields__])
+    assert bag(tuple(r) for r in report.provision_report(shuffled).collect()) == \
+        bag(tuple(r) for r in report.provision_report(base).collect())
