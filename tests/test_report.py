@@ -6,6 +6,8 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from planlines.functions.text import render_option_text
@@ -290,3 +292,20 @@ def test_report_does_not_depend_on_input_layout(spark, data_dir):
         F.rand(seed=7)) for name in Sources.__dataclass_fields__])
     assert bag(tuple(r) for r in report.provision_report(shuffled).collect()) == \
         bag(tuple(r) for r in report.provision_report(base).collect())
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(-2, 2)),
+                               st.one_of(st.none(), st.sampled_from(["a", "b", "é", "A", " ", ""]))),
+                     min_size=1, max_size=25),
+       sep=st.sampled_from(["", ";", " | "]))
+def test_ordered_concat_matches_brute_force(spark, rows, sep):
+    df = spark.createDataFrame(rows, "k bigint, o bigint, t string")
+    got = {r["k"]: r["options"] for r in ordered_concat(df, ["k"], "t", "o", sep=sep).collect()}
+    want = {}
+    for key in {k for k, _, _ in rows}:
+        pieces = [(o, t or "") for k, o, t in rows if k == key]
+        pieces.sort(key=lambda p: (p[0] is not None, p[0] if p[0] is not None else 0,
+                                   p[1].encode("utf-8")))
+        want[key] = sep.join(t for _, t in pieces)
+    assert got == want
