@@ -6,6 +6,8 @@ import datetime as dt
 import decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -137,3 +139,20 @@ def test_row_count_audit(spark, scratch):
     assert rows == {(scratch, "provision_lines"): ("missing", None),
                     (scratch, "option_groups"): ("present", 0),
                     (scratch, "final_options"): ("missing", None)}
+
+
+@settings(max_examples=10, deadline=None)
+@given(pairs=st.lists(st.tuples(st.integers(0, 2_000_000_000), st.integers(0, 2_000_000_000)),
+                      min_size=1, max_size=20))
+def test_percent_share_rounds_half_up(spark, pairs):
+    rows = [(min(a, b), max(a, b)) for a, b in pairs]
+    df = spark.createDataFrame(rows, "part bigint, total bigint")
+    got = [r["s"] for r in df.select(percent_share(F.col("part"), F.col("total")).alias("s"))
+           .collect()]
+    for (part, total), share in zip(rows, got):
+        if total == 0:
+            assert share is None
+        else:
+            exact = decimal.Decimal(100 * part) / decimal.Decimal(total)
+            assert share == exact.quantize(decimal.Decimal("0.01"),
+                                           rounding=decimal.ROUND_HALF_UP)
