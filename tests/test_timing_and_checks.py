@@ -156,3 +156,17 @@ def test_percent_share_rounds_half_up(spark, pairs):
             exact = decimal.Decimal(100 * part) / decimal.Decimal(total)
             assert share == exact.quantize(decimal.Decimal("0.01"),
                                            rounding=decimal.ROUND_HALF_UP)
+
+
+@settings(max_examples=10, deadline=None)
+@given(pairs=st.lists(st.tuples(st.datetimes(dt.datetime(1969, 12, 31), dt.datetime(2030, 1, 1)),
+                                st.integers(0, 10**10)), min_size=1, max_size=20))
+def test_elapsed_ms_counts_millisecond_boundaries(spark, pairs):
+    rows = [(start, start + dt.timedelta(microseconds=gap)) for start, gap in pairs]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    got = [r["ms"] for r in df.select(elapsed_ms(F.col("a"), F.col("b")).alias("ms")).collect()]
+    epoch = dt.datetime(1970, 1, 1)
+    for (a, b), ms in zip(rows, got):
+        def millis(t):
+            return ((t - epoch) // dt.timedelta(microseconds=1)) // 1000
+        assert ms == millis(b) - millis(a)
