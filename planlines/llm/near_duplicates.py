@@ -3,10 +3,12 @@
 A document is the set of its word shingles.  Documents whose sets are equal
 form a class, and one of them speaks for it.  Universal hash minima in bands
 bring similar classes into the same buckets.  Within a bucket, members are
-compared with one hub, not with each other; linked documents are joined into
-components by alternating large-star and small-star steps, and later rounds
-compare only members that are still in different components.  The last round
-compares all such members, so no link between components is missed.
+compared with one hub, not with each other: first with the member that meets
+most others, which in a family of edited copies is the original.  Linked
+documents are joined into components by alternating large-star and small-star
+steps, and later rounds compare only members that are still in different
+components.  The last round compares all such members, unless their own
+shingles already rule a link out, so no link between components is missed.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ BANDS, ROWS = 32, 4
 # Of 128 one-bit minima, a pair of similarity 0.8 has 13 unlike on average, and over 32 once
 # in a million.
 MOST_UNLIKE_BITS = 32
-HUB_ROUNDS = 4
+# The last round has 512 such bits: 51 unlike on average, and over 84 once in a million.
+LONG_BITS, MOST_UNLIKE_LONG = 512, 84
+HUB_ROUNDS = 1
 SALTS = 32
 CACHED_WORDS = 500_000
 
@@ -62,6 +66,19 @@ class Shingler:
         return np.unique(mixed)
 
 
+def minima(shingles: np.ndarray, factor: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """The smallest value of each universal hash over a set."""
+    least = np.full(len(factor), np.iinfo(np.uint64).max)
+    for at in range(0, len(shingles), 1024):  # long texts need no more memory
+        least = np.minimum(least, (factor[:, None] * shingles[at:at + 1024] + shift[:, None]).min(1))
+    return least
+
+
+def one_bit_minima(shingles: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    low = (minima(shingles, factor, factor >> np.uint64(7)) >> np.uint64(24)) & np.uint64(1)
+    return np.packbits(low.astype(np.uint8)).view(np.int64)
+
+
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Set size, set digest, band keys and one-bit minima of each document."""
     draws = np.random.default_rng(5)
@@ -80,10 +97,7 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
                     bits.append((0, 0))
                     keys.append([])
                     continue
-                least = np.full(BANDS * ROWS, np.iinfo(np.uint64).max)
-                for at in range(0, len(found), 2048):  # long texts need no more memory
-                    part = found[at:at + 2048]
-                    least = np.minimum(least, (factor[:, None] * part + shift[:, None]).min(1))
+                least = minima(found, factor, shift)
                 top = (least >> np.uint64(24)).astype(np.uint64)
                 bits.append(np.packbits((top & np.uint64(1)).astype(np.uint8)).view(np.int64))
                 keys.append([xxhash.xxh3_64_intdigest(x.tobytes(), band) - (1 << 63)
@@ -99,18 +113,24 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """Full sets of the documents whose ids are in ``wanted``, as bytes."""
+    """Full sets of the documents whose ids are in ``wanted``, as bytes, and ``LONG_BITS`` one-bit minima."""
+    draws = np.random.default_rng(17)
+    factor = draws.integers(0, 1 << 63, LONG_BITS, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(shingle_words)
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                sets = [shingles(x.as_py()).tobytes() for x in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+                sets = [shingles(x.as_py()) for x in part.column(1)]
+                bits = [one_bit_minima(x, factor) for x in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([x.tobytes() for x in sets], pa.binary()),
+                     pa.array(bits, pa.list_(pa.int64()))], ["doc_id", "shingles", "bits"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of(docs).alias("text"))
-    return (texts.join(wanted, "doc_id", "left_semi").mapInArrow(rows, "doc_id long, shingles binary"))
+    return (texts.join(wanted, "doc_id", "left_semi")
+            .mapInArrow(rows, "doc_id long, shingles binary, bits array<long>"))
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -179,6 +199,24 @@ def _alike(a: str, b: str) -> Column:
     return unlike <= MOST_UNLIKE_BITS
 
 
+def common_shingles(sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rep``, its set size ``n`` and how many of its shingles another wanted document has too.
+
+    Two sets can't share more than the smaller of these numbers.
+    """
+    shingle = F.substring("shingles", F.col("at") * 8 + 1, F.lit(8))
+    places = F.explode(F.sequence(F.lit(0), (F.length("shingles") / 8).cast("int") - 1))
+    rows = (sets.join(wanted, "doc_id", "left_semi").select("doc_id", "shingles", places.alias("at"))
+            .select("doc_id", shingle.alias("shingle")))
+    # The documents of a shingle are counted by the smallest and largest one alone.
+    alone = (rows.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+             .where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("alone")))
+    sizes = sets.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.max(F.length("shingles") / 8).alias("n"), F.first("bits").alias("bits"))
+    return sizes.join(alone, "doc_id", "left").select(
+        F.col("doc_id").alias("rep"), "n", "bits", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -194,21 +232,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         .agg(F.min("doc_id").alias("rep"), *(F.first(c).alias(c) for c in ("bits_a", "bits_b", "keys"))))
     members = (sketches.where("n_shingles > 0").join(classes.select("digest", "rep"), "digest")
                .where("doc_id <> rep").select(F.col("doc_id").alias("a"), F.col("rep").alias("b")))
-    placed = classes.select(F.explode("keys").alias("key"), "rep", F.struct("rep", "bits_a", "bits_b").alias("at"))
-    crowded = placed.groupBy("key").agg(F.min("rep").alias("least"), F.max("rep").alias("most")).where("least < most")
-    buckets, _ = cut_lineage(placed.join(crowded.select("key"), "key", "left_semi")
-                             .select("key", "at", F.col("rep").alias("component")))
-    sets, _ = cut_lineage(shingle_sets(docs, buckets.select(F.col("at.rep").alias("doc_id")).distinct(), shingle_words))
+    placed = classes.select(F.explode("keys").alias("key"), F.struct("rep", "bits_a", "bits_b").alias("at"))
+    crowded = placed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    met, _ = cut_lineage(placed.join(crowded, "key"))
+    crowds = met.groupBy("at.rep").agg(F.sum("size").alias("crowd"))
+    buckets, _ = cut_lineage(met.join(crowds, F.col("at.rep") == F.col("rep"))
+                             .select("key", "at", "crowd", F.col("rep").alias("component")))
+    sets, _ = cut_lineage(shingle_sets(docs, crowds.select(F.col("rep").alias("doc_id")), shingle_words))
     links, tested = None, None
     for turn in range(HUB_ROUNDS + 1):
         if turn < HUB_ROUNDS:
-            order = F.col("at.rep") if turn == 0 else F.xxhash64("at.rep", F.lit(turn))
+            order = F.struct(-F.col("crowd"), "at.rep") if turn == 0 else F.xxhash64("at.rep", F.lit(turn))
             hubs = buckets.groupBy("key").agg(F.min_by(F.struct("at", "component"), order).alias("hub"))
             met = buckets.join(hubs, "key").select("at", "component", F.col("hub.at").alias("other"),
                                                    F.col("hub.component").alias("its"))
         else:
-            right = buckets.select("key", F.col("at").alias("other"), F.col("component").alias("its"))
-            met = buckets.join(right, "key").where("component < its")
+            common = common_shingles(sets, buckets.select(F.col("at.rep").alias("doc_id")).distinct())
+            left, _ = cut_lineage(buckets.join(common, F.col("at.rep") == F.col("rep")))
+            right = left.select("key", F.col("at").alias("other"), F.col("component").alias("its"),
+                                F.col("n").alias("its_n"), F.col("common").alias("its_common"), F.col("bits").alias("its_bits"))
+            unlike = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("its_bits")[i])) for i in range(LONG_BITS // 64))
+            most = F.least("common", "its_common")
+            met = left.join(right, "key").where(
+                (F.col("component") < F.col("its")) & (unlike <= MOST_UNLIKE_LONG)
+                & (most * 100 >= (F.col("n") + F.col("its_n") - most) * round(similarity * 100)))
         pairs = (met.where((F.col("component") != F.col("its")) & _alike("at", "other"))
                  .select(F.least("at.rep", "other.rep").alias("a"), F.greatest("at.rep", "other.rep").alias("b"))
                  .distinct())
@@ -223,7 +270,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
             continue
         parts = connected_components(links)
         buckets = (buckets.drop("component").join(parts.withColumnRenamed("node", "rep"), F.col("at.rep") == F.col("rep"), "left")
-                   .select("key", "at", F.coalesce("component", "at.rep").alias("component")))
+                   .select("key", "at", "crowd", F.coalesce("component", "at.rep").alias("component")))
         mixed = (buckets.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                             F.count("*").alias("size")).where("least < most"))
         buckets, found = cut_lineage(buckets.join(mixed.select("key", "size"), "key"), F.max("size").alias("size"))
