@@ -28,7 +28,7 @@ GRAM = 64
 CHUNK = 1 << 21
 # Up to so many different regions around one anchor are compared in one task; the strings
 # of larger groups are counted by Spark.
-TOGETHER = 2000
+TOGETHER = 20_000
 FACTORS = [np.uint64(x) for x in np.random.default_rng(3).integers(1 << 62, 1 << 63, 5, np.uint64) | np.uint64(1)]
 
 
@@ -100,42 +100,33 @@ def find_regions(docs: DataFrame, length: int, gram: int) -> DataFrame:
 def compare_regions(regions: DataFrame, length: int) -> DataFrame:
     """Stretches of regions whose strings also occur in another region of their anchor."""
 
-    def repeated(group: list[dict]) -> Iterator[tuple]:
-        places: dict[bytes, int] = {}
-        strings = [[r["bytes"][i:i + length] for i in range(len(r["bytes"]) - length + 1)] for r in group]
-        for own in strings:
-            for s in own:
-                places[s] = places.get(s, 0) + 1
-        for r, own in zip(group, strings):
+    def repeated(group: list[dict]) -> Iterator[list]:
+        sizes = np.array([len(r["bytes"]) for r in group])
+        digests = gram_digests(np.frombuffer(b"".join(r["bytes"] for r in group), np.uint8), length)
+        begins = np.cumsum(sizes) - sizes
+        counts = sizes - length + 1  # strings of each region; those across two regions don't count
+        firsts = np.cumsum(counts) - counts
+        own = np.arange(counts.sum()) + np.repeat(begins - firsts, counts)
+        _, kind, times = np.unique(digests[own], return_inverse=True, return_counts=True)
+        often = times[kind] > 1
+        for r, first, count in zip(group, firsts, counts):
             if not r["whole"]:
-                for i, s in enumerate(own):
-                    if places[s] > 1:
-                        yield r["doc_id"], r["tag"], r["start"] + i, r["start"] + i + length
+                edges = np.flatnonzero(np.diff(np.concatenate([[0], often[first:first + count], [0]])))
+                for start, stop in zip(edges[::2].tolist(), edges[1::2].tolist()):
+                    yield [r["doc_id"], r["tag"], r["start"] + start, r["start"] + stop - 1 + length]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group: list[dict] = []
 
-        def closed() -> Iterator[pa.RecordBatch]:
-            merged: list[list] = []
-            for doc_id, tag, start, stop in repeated(group):
-                if merged and merged[-1][:2] == [doc_id, tag] and merged[-1][2] <= start <= merged[-1][3]:
-                    merged[-1][3] = max(stop, merged[-1][3])
-                else:
-                    merged.append([doc_id, tag, start, stop])
-            done.extend(merged)
-
         for batch in batches:
             done: list[list] = []
             for row in batch.to_pylist():
                 if group and group[0]["anchor"] != row["anchor"]:
-                    closed()
+                    done += repeated(group)
                     group = []
                 group.append(row)
             yield as_batch(done)
-        done = []
-        if group:
-            closed()
-        yield as_batch(done)
+        yield as_batch(list(repeated(group)) if group else [])
 
     def as_batch(found: list[list]) -> pa.RecordBatch:
         columns = list(zip(*found)) or [[], [], [], []]
