@@ -5,7 +5,8 @@
 
 ``--sources`` is a folder of ``<table>.parquet`` tables or a catalog database;
 ``--target`` receives the three versioned report tables and the run log.
-``--refresh`` merges only the provision rows not yet in the report.
+``--refresh`` merges only the provision rows not yet in the report, with the
+settings the report was built with.
 """
 
 from __future__ import annotations

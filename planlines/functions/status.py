@@ -24,11 +24,3 @@ def is_active(status: str | Column = "status") -> Column:
 def is_active_trimmed(status: str | Column = "status") -> Column:
     """Like :func:`is_active` but also ignores leading spaces."""
     return F.upper(F.trim(_col(status))) == F.lit("A")
-
-
-def filter_active(df: DataFrame, status: str = "status") -> DataFrame:
-    return df.where(is_active(status))
-
-
-def filter_active_trimmed(df: DataFrame, status: str = "status") -> DataFrame:
-    return df.where(is_active_trimmed(status))

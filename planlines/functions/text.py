@@ -27,24 +27,11 @@ def prepend_path(name: Column, path: Column, sep: str = PATH_SEPARATOR) -> Colum
     return F.concat(name, F.lit(sep), path)
 
 
-def id_to_text(c: Column) -> Column:
-    return c.cast("string")
-
-
 def decimal_to_text(c: Column, precision: int = 11, scale: int = 2) -> Column:
     """Print a decimal with its full scale: ``20.00``, ``0.50``."""
     return c.cast(f"decimal({precision},{scale})").cast("string")
 
 
-def null_to_empty(c: Column) -> Column:
-    return F.coalesce(c, F.lit(""))
-
-
-def param_or_column(param, c: Column) -> Column:
-    """The parameter when it is set, else the column itself."""
-    return c if param is None else F.lit(param)
-
-
 def _join_parts(parts: list[Column]) -> Column:
     """Non-NULL parts joined by one space; NULL when every part is NULL."""
     return F.when(F.coalesce(*parts).isNull(), F.lit(None).cast("string")).otherwise(

@@ -16,11 +16,6 @@ def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return (df.select(*columns) if columns else df).distinct()
 
 
-def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
-    """One row holding the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def count_by(df: DataFrame, key: str, name: str = "rows") -> DataFrame:
     """Rows per value of ``key``; NULL is a value of its own."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))

@@ -135,12 +135,6 @@ def lookup_composite(df: DataFrame, lookups: Lookups, specs: list[TextLookup]) -
     return df
 
 
-def lookup_roles(df: DataFrame, lookups: Lookups,
-                 roles: list[CodeLookup] = RELATIONSHIP_LOOKUPS) -> DataFrame:
-    """One dimension joined once per role under different names."""
-    return lookup_active(df, lookups, roles)
-
-
 def product_type_labels(product_type: DataFrame, lookups: Lookups) -> DataFrame:
     """``(code, product_type)``: active product types through their active category label."""
     types = product_type.where(is_active("status")).select(
@@ -172,14 +166,3 @@ def template_labels(product: DataFrame, product_history: DataFrame,
     return (product.select("product_id").join(history, "product_id")
             .join(templates, F.col("template_code") == F.col("_template_code"))
             .select("product_id", "template_type"))
-
-
-def join_master(df: DataFrame, master: DataFrame, key: str) -> DataFrame:
-    """Inner equi-join to a master table: rows whose key is missing there drop."""
-    return df.join(master, key, "inner")
-
-
-def join_required_active(df: DataFrame, dim: DataFrame, on: Column | str | list[str],
-                         status: str = "status") -> DataFrame:
-    """Inner join to active rows only; several matches multiply."""
-    return df.join(dim.where(is_active(status)).drop(status), on, "inner")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planlines.operators.aggregates import count_by
+from planlines.operators.contracts import check_staging_contract
 from planlines.operators.joins import NULL_SAFE, OPEN_END_SENTINEL, SENTINEL, open_end_sentinel
 from planlines.plans.report import (FINAL_OPTIONS_NULL_SAFE_SQL, FINAL_OPTIONS_SQL,
                                     JOIN_KEYS, KEYED_STAGING_SQL, OPTION_GROUPS_SQL,
@@ -21,7 +22,8 @@ from planlines.session import scratch_path
 from planlines.plans.services import service_paths
 from planlines.sources.schemas import (FINAL_COLUMNS, GROUP_KEYS, LINE_COLUMNS,
                                        STAGING_MAX_LENGTHS, STAGING_NOT_NULL)
-from planlines.sources.tables import load_sources, read_namespace_table, table_exists
+from planlines.sources.tables import (cut_lineage, load_sources, read_namespace_table,
+                                      table_exists)
 
 REPORT_TABLES = ["provision_lines", "option_groups", "final_options"]
 DEFAULT_TOP_K = 20
@@ -208,31 +210,6 @@ def reconcile_staging_lines(staging: DataFrame, lines: DataFrame) -> DataFrame:
                     F.col("only_new").alias("only_in_lines"))
 
 
-def check_contract(df: DataFrame, key: str, not_null: list[str],
-                   max_lengths: dict[str, int]) -> DataFrame:
-    """``(rule, column, violations)``: duplicate keys, NULLs in required columns, long text.
-
-    Every rule gets a row even with zero violations.  NULLs and lengths are
-    counted in one pass; duplicates need one grouped count on the key.
-    """
-    checks = ([("not_null", c, F.count_if(F.col(c).isNull())) for c in not_null]
-              + [("max_length", c, F.count_if(F.char_length(c) > F.lit(n)))
-                 for c, n in max_lengths.items()])
-    counted = df.agg(*[expr.alias(f"_{i}") for i, (_, _, expr) in enumerate(checks)])
-    stacked = counted.select(F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column"),
-                 F.col(f"_{i}").cast("bigint").alias("violations"))
-        for i, (rule, column, _) in enumerate(checks)])).alias("c")).select("c.*")
-    dupes = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-             .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
-             .select(F.lit("unique").alias("rule"), F.lit(key).alias("column"), "violations"))
-    return dupes.unionByName(stacked)
-
-
-def check_staging_contract(staging: DataFrame) -> DataFrame:
-    return check_contract(staging, "record_id", STAGING_NOT_NULL, STAGING_MAX_LENGTHS)
-
-
 def row_count_audit(spark: SparkSession, namespaces: list[str],
                     tables: list[str] = REPORT_TABLES) -> DataFrame:
     """Existence and row count of each report table in each namespace.
@@ -268,6 +245,11 @@ def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return provision_lines(load_sources(spark, sf_dir))
 
 
+def _written_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines, written once for queries that use them several times."""
+    return cut_lineage(_lines(spark, sf_dir))[0]
+
+
 def network_line_counts_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return network_line_counts(_lines(spark, sf_dir))
 
@@ -289,12 +271,12 @@ def approx_services_per_product_query(spark: SparkSession, sf_dir: str) -> DataF
 
 
 def approx_option_length_quantiles_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    lines = _lines(spark, sf_dir)
+    lines = _written_lines(spark, sf_dir)
     return approx_option_length_quantiles(final_options(lines, option_groups(lines)))
 
 
 def option_group_sizes_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    lines = _lines(spark, sf_dir)
+    lines = _written_lines(spark, sf_dir)
     return option_group_sizes(lines, option_groups(lines))
 
 
@@ -307,27 +289,27 @@ def lost_group_lines_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def doubled_lines_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    lines = _lines(spark, sf_dir)
+    lines = _written_lines(spark, sf_dir)
     return doubled_lines(lines, option_groups(lines))
 
 
 def final_options_mode_diff_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    lines = _lines(spark, sf_dir)
-    groups = option_groups(lines)
+    lines = _written_lines(spark, sf_dir)
+    groups = cut_lineage(option_groups(lines))[0]
     return final_options_mode_diff(final_options(lines, groups, SENTINEL),
                                    final_options(lines, groups, NULL_SAFE))
 
 
 def stage_reconciliation_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    lines = _lines(spark, sf_dir)
-    groups = option_groups(lines)
+    lines = _written_lines(spark, sf_dir)
+    groups = cut_lineage(option_groups(lines))[0]
     return stage_reconciliation(lines, groups, final_options(lines, groups))
 
 
 def compare_report_builds_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compares the default build of the final report with the null-safe build."""
-    lines = _lines(spark, sf_dir)
-    groups = option_groups(lines)
+    lines = _written_lines(spark, sf_dir)
+    groups = cut_lineage(option_groups(lines))[0]
     return compare_report_builds(final_options(lines, groups, SENTINEL),
                                  final_options(lines, groups, NULL_SAFE))
 

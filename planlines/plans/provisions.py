@@ -150,7 +150,7 @@ def unlabeled_codes(facts: DataFrame, code_lookup: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("fact_rows"))
     active = F.when(F.col("domain") == "provision_type", is_active_trimmed("status")).otherwise(
         is_active("status"))
-    labelled = F.broadcast(code_lookup.where(active).select("domain", "code").distinct())
+    labelled = code_lookup.where(active).select("domain", "code").distinct()
     return counted.join(labelled, ["domain", "code"], "left_anti").select(
         "code_column", "domain", "code", "fact_rows")
 
@@ -159,13 +159,15 @@ def code_label_conflicts(code_lookup: DataFrame, text_lookup: DataFrame) -> Data
     """Codes with two or more distinct active labels (NULL counts as a label)."""
     active = F.when(F.col("domain") == "provision_type", is_active_trimmed("status")).otherwise(
         is_active("status"))
-    codes = code_lookup.where(active).select("domain", "code", "label")
+    codes = code_lookup.where(active).select("domain", F.lit(None).cast("bigint").alias("set_id"), "code", "label")
     texts = text_lookup.where(is_active("status")).select(
         F.concat(F.lit("text_"), F.col("kind")).alias("domain"),
-        (F.col("set_id") * 1000 + F.col("value_id")).alias("code"), "label")
+        "set_id", F.col("value_id").alias("code"), "label")
     labels = (F.count_distinct("label") + F.max(F.col("label").isNull().cast("bigint")))
-    return (codes.unionByName(texts).groupBy("domain", "code").agg(labels.alias("labels"))
-            .where(F.col("labels") >= 2))
+    # Texts are told apart by both parts of their key; the code is only how it is shown.
+    shown = F.coalesce(F.col("set_id") * 1000, F.lit(0)) + F.col("code")
+    return (codes.unionByName(texts).groupBy("domain", "set_id", "code").agg(labels.alias("labels"))
+            .where(F.col("labels") >= 2).select("domain", shown.alias("code"), "labels"))
 
 
 STATUS_TABLES = ["provision_history", "service_history", "product_history", "product_type",
@@ -362,15 +364,15 @@ UNLABELED_CODES_SQL = "\nUNION ALL\n".join(
 
 CODE_LABEL_CONFLICTS_SQL = f"""
 WITH labels AS (
-  SELECT domain, code, label FROM code_lookup
+  SELECT domain, NULL AS set_id, code, label FROM code_lookup
   WHERE CASE WHEN domain = 'provision_type' THEN {_active_trimmed('status')}
              ELSE {_active('status')} END
   UNION ALL
-  SELECT 'text_' || kind, set_id * 1000 + value_id, label FROM text_lookup
+  SELECT 'text_' || kind, set_id, value_id, label FROM text_lookup
   WHERE {_active('status')})
-SELECT domain, code,
+SELECT domain, coalesce(set_id * 1000, 0) + code AS code,
   CAST(count(DISTINCT label) + max(CASE WHEN label IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS labels
-FROM labels GROUP BY domain, code
+FROM labels GROUP BY domain, set_id, code
 HAVING count(DISTINCT label) + max(CASE WHEN label IS NULL THEN 1 ELSE 0 END) >= 2
 """
 

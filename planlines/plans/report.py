@@ -13,8 +13,7 @@ Stage 3, :func:`final_options`: every line joined back to its group's options.
 The default end-date rule reads a NULL end as 1900-01-01 on both sides, so a
 line whose key has both a NULL-end and a 1900-01-01-end group appears twice,
 and lines with a NULL applies-to id or provision type drop out.  The
-``null_safe`` mode keeps the two ends apart; when only that final table is
-wanted, :func:`final_options_fused` builds it with one shuffle.
+``null_safe`` mode keeps the two ends apart.
 
 Plan shape: the code tables are broadcast behind a size check; the product
 dimension is built once (five small tables) and joined to the fact once; the
@@ -26,25 +25,28 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from planlines.functions.status import is_active
 from planlines.functions.text import (Renderer, decimal_to_text, render_option_text,
                                      trim_label)
 from planlines.operators.aggregates import distinct_rows
 from planlines.operators.concat import ordered_concat
+from planlines.operators.contracts import check_staging_contract
 from planlines.operators.joins import NULL_SAFE, SENTINEL, attach_path, join_open_ended
 from planlines.operators.lookups import (PROVISION_CODE_LOOKUPS, PROVISION_TEXT_LOOKUPS,
                                          RELATIONSHIP_LOOKUPS, Lookups, lookup_active,
                                          lookup_chain, lookup_composite, template_labels)
 from planlines.plans.services import SERVICE_PATHS_SQL, service_paths
 from planlines.sources.schemas import (DISPLAY_NAMES, FINAL_COLUMNS, GROUP_KEYS, LINE_COLUMNS,
-                                       RUN_LOG, STAGING_CODE_COLUMNS, STAGING_COLUMNS)
+                                       RUN_LOG, STAGING_CODE_COLUMNS, STAGING_COLUMNS,
+                                       STAGING_SCHEMA)
 from planlines.session import max_broadcast_bytes, scratch_path, spread_input
-from planlines.sources.tables import (Sources, cut_lineage, ensure_table, load_sources,
-                                      project_report, read_table, replace_table,
-                                      write_clustered)
+from planlines.sources.tables import (PendingTables, Sources, cut_lineage, ensure_table,
+                                      load_sources, new_version, project_report, read_table,
+                                      replace_table, write_clustered)
 
 JOIN_KEYS = GROUP_KEYS[:4]
 
@@ -158,26 +160,6 @@ def final_options(lines: DataFrame, groups: DataFrame, mode: str = SENTINEL) ->
     return joined.select(*FINAL_COLUMNS)
 
 
-def final_options_fused(lines: DataFrame, sep: str = "") -> DataFrame:
-    """Stages 2 and 3 in one shuffle, for the null-safe end-date rule only.
-
-    With ends compared null-safely every line meets exactly its own group, so
-    the group's string can be computed over a window on the five group keys
-    instead of an aggregate joined back: lines shuffle once, on the group
-    keys.  Lines with a NULL among the four plain keys would match nothing, so
-    they drop first.  The default rule pairs a NULL end with a 1900-01-01 end
-    across two groups, which a window cannot express; use :func:`final_options`.
-    """
-    keyed = lines
-    for key in JOIN_KEYS:
-        keyed = keyed.where(F.col(key).isNotNull())
-    piece = F.struct(F.col("applies_to_order").alias("o"),
-                     F.coalesce(F.col("option_text"), F.lit("")).alias("t"))
-    pieces = F.sort_array(F.collect_list(piece).over(Window.partitionBy(*GROUP_KEYS)))
-    options = F.array_join(F.transform(pieces, lambda p: p["t"]), sep)
-    return keyed.withColumn("options", options).select(*FINAL_COLUMNS)
-
-
 def filter_lines(lines: DataFrame, product_id: int | None = None,
                  provision_type: str | None = None, service_id: int | None = None,
                  product_type: str | None = None) -> DataFrame:
@@ -189,8 +171,8 @@ def filter_lines(lines: DataFrame, product_id: int | None = None,
     return lines
 
 
-def report_from_lines(lines: DataFrame, mode: str = SENTINEL) -> DataFrame:
-    return final_options(lines, option_groups(lines), mode)
+def report_from_lines(lines: DataFrame, mode: str = SENTINEL, sep: str = "") -> DataFrame:
+    return final_options(lines, option_groups(lines, sep), mode)
 
 
 def _utc_now() -> datetime:
@@ -202,35 +184,44 @@ def _record_step(spark: SparkSession, target: str, run_id: int, step: str) -> No
     row.write.mode("append").parquet(f"{target.rstrip('/')}/run_log")
 
 
+SETTINGS = "report_settings"
+SETTINGS_SCHEMA = ("mode string, separator string, product_id bigint, provision_type string, "
+                   "service_id bigint, product_type string")
+
+
 def provision_report(sources: Sources, target: str | None = None,
                      product_id: int | None = None, provision_type: str | None = None,
                      service_id: int | None = None, product_type: str | None = None,
-                     mode: str = SENTINEL) -> DataFrame:
+                     mode: str = SENTINEL, renderer: Renderer | None = None,
+                     separator: str = "") -> DataFrame:
     """The whole job.  With a ``target`` it writes the three tables and logs each stage.
 
-    Every source is resolved and every plan analysed before the first write.
-    Each table is written as a new committed version, so a rerun after a stop
-    replaces whatever the stopped run left; later stages read the written
-    tables back instead of recomputing them.
+    ``renderer`` writes the text of a line and ``separator`` stands between
+    the lines of a group.  Every source is resolved and every plan analysed
+    before the first write.  The tables become visible together once all are
+    written, so a run that stops leaves the earlier report as it was.  The
+    settings are kept beside them for later refreshes.
     """
-    lines = filter_lines(provision_lines(sources), product_id, provision_type, service_id,
-                         product_type)
+    lines = filter_lines(provision_lines(sources, renderer=renderer), product_id, provision_type,
+                         service_id, product_type)
     if target is None:
-        return report_from_lines(lines, mode)
+        return report_from_lines(lines, mode, separator)
     spark = lines.sparkSession
-    report_from_lines(lines, mode).schema  # analyse the whole plan before writing
+    report_from_lines(lines, mode, separator).schema  # analyse the whole plan before writing
     run_id = int(datetime.now(UTC).timestamp() * 1_000_000)
+    tables = PendingTables(spark, target)
     _record_step(spark, target, run_id, "start")
-    written_lines = replace_table(lines, target, "provision_lines")
+    written_lines = tables.write(lines, "provision_lines")
     _record_step(spark, target, run_id, "lines")
-    written_groups = replace_table(option_groups(written_lines), target, "option_groups")
+    written_groups = tables.write(option_groups(written_lines, separator), "option_groups")
     _record_step(spark, target, run_id, "groups")
-    final = replace_table(final_options(written_lines, written_groups, mode), target,
-                          "final_options")
+    final = tables.write(final_options(written_lines, written_groups, mode), "final_options")
+    # Lets a later refresh tell new fact rows from ones already in the report.
+    tables.write(sources.provision_history.select("record_id"), "loaded_records")
+    settings = (mode, separator, product_id, provision_type, service_id, product_type)
+    tables.write(spark.createDataFrame([settings], SETTINGS_SCHEMA), SETTINGS)
+    tables.commit()
     _record_step(spark, target, run_id, "final")
-    if not any(v is not None for v in (product_id, provision_type, service_id, product_type)):
-        # Lets a later refresh tell new fact rows from ones already in the report.
-        replace_table(sources.provision_history.select("record_id"), target, "loaded_records")
     return final
 
 
@@ -239,7 +230,8 @@ def read_report(spark: SparkSession, target: str) -> dict[str, DataFrame]:
             for name in ("provision_lines", "option_groups", "final_options")}
 
 
-def keyed_staging(sources: Sources, paths: DataFrame | None = None) -> DataFrame:
+def keyed_staging(sources: Sources, paths: DataFrame | None = None,
+                  renderer: Renderer | None = None, separator: str = "") -> DataFrame:
     """The 58-column staging table: one row per decoded fact record and match.
 
     Same joins as stage 1 without any deduplication, plus the record id, the
@@ -252,10 +244,10 @@ def keyed_staging(sources: Sources, paths: DataFrame | None = None) -> DataFrame
     if paths is None:
         paths = service_paths(sources.service, sources.service_history)
     exact = build_dimensions(sources, paths, dedupe_products=False)
-    decoded, _ = cut_lineage(decode_facts(sources.provision_history, exact)
+    decoded, _ = cut_lineage(decode_facts(sources.provision_history, exact, renderer)
                              .select("record_id", *LINE_COLUMNS, "value",
                                      *STAGING_CODE_COLUMNS))
-    groups = option_groups(decoded.select(*LINE_COLUMNS).distinct())
+    groups = option_groups(decoded.select(*LINE_COLUMNS).distinct(), separator)
     with_options = join_open_ended(decoded, groups, JOIN_KEYS, "effective_to", SENTINEL,
                                    how="left")
     return with_options.select(*STAGING_COLUMNS)
@@ -284,9 +276,13 @@ def final_export_sorted(final: DataFrame) -> DataFrame:
 
 
 def write_sorted_export(lines: DataFrame, path: str) -> DataFrame:
-    """Write the export in reading order; Spark keeps a global sort across output files."""
+    """Write the export in reading order and return it in that order.
+
+    Each file holds one stretch of the order, but files are not read back in
+    sequence, so the rows that are returned are sorted again.
+    """
     lines_export_sorted(lines).write.mode("errorifexists").parquet(path)
-    return lines.sparkSession.read.parquet(path)
+    return lines_export_sorted(lines.sparkSession.read.parquet(path))
 
 
 # --- query entry points -------------------------------------------------------
@@ -327,10 +323,7 @@ def final_options_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def final_options_null_safe_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The null-safe final report on its own: one shuffle from lines to final rows."""
-    target = _scratch(spark, "report")
-    written = replace_table(_report_inputs(spark, sf_dir)[1], target, "provision_lines")
-    return replace_table(final_options_fused(written), target, "final_options_null_safe")
+    return _final_query(spark, sf_dir, NULL_SAFE)
 
 
 def provision_report_query(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -392,16 +385,33 @@ def render_option_text_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return option_text_per_record(load_sources(spark, sf_dir))
 
 
-def store_keyed_staging(staging: DataFrame, path: str) -> DataFrame:
-    """Create the typed staging table if absent (keeping rows already there), then add
-    the new rows range-partitioned and sorted by record id."""
-    ensure_table(staging.sparkSession, path, staging.schema)
-    return write_clustered(staging, path, ["record_id"], mode="append")
+def store_keyed_staging(staging: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Create the declared staging table if absent (keeping rows already there), then add
+    the new rows range-partitioned and sorted by record id.
+
+    Returns the table and the violations of its declared rules, which are
+    also written beside it, in a new folder for each load.
+    """
+    spark = staging.sparkSession
+    declared = StructType.fromDDL(STAGING_SCHEMA)
+    ensure_table(spark, path, declared)
+    typed = staging.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+    write_clustered(typed, path, ["record_id"], mode="append")
+    table = spark.read.schema(declared).parquet(path)
+    violations = f"{path}_violations/v{new_version()}"
+    check_staging_contract(table).where("violations > 0").write.parquet(violations)
+    return table, spark.read.parquet(violations)
 
 
 def keyed_staging_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     staging = keyed_staging(load_sources(spark, sf_dir))
-    return store_keyed_staging(staging, f"{_scratch(spark, 'staging')}/keyed_staging")
+    return store_keyed_staging(staging, f"{_scratch(spark, 'staging')}/keyed_staging")[0]
+
+
+def read_final_export(spark: SparkSession, path: str) -> DataFrame:
+    """The exported final report, in reading order."""
+    return spark.read.parquet(path).orderBy(
+        *[F.col(f"`{DISPLAY_NAMES[k]}`").asc_nulls_first() for k in FINAL_EXPORT_ORDER])
 
 
 def final_export_sorted_query(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -409,12 +419,12 @@ def final_export_sorted_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     final = report_from_lines(_report_inputs(spark, sf_dir)[1])
     path = f"{_scratch(spark, 'export')}/final_options"
     final_export_sorted(final).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return read_final_export(spark, path)
 
 
 def lines_export_sorted_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     _, lines = _report_inputs(spark, sf_dir)
-    return lines_export_sorted(lines)
+    return write_sorted_export(lines, f"{_scratch(spark, 'export')}/provision_lines")
 
 
 # --- the same results in SQL ------------------------------------------------

@@ -106,10 +106,36 @@ def new_version() -> int:
 
 
 def _commit(spark: SparkSession, target: str, table: str, version: int, mode: str) -> None:
-    commit = spark.createDataFrame(
-        [(table, version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), mode)],
-        COMMIT_SCHEMA)
-    commit.write.mode("append").parquet(f"{target.rstrip('/')}/{COMMIT_LOG}")
+    commit_tables(spark, target, {table: (version, mode)})
+
+
+def commit_tables(spark: SparkSession, target: str, written: dict[str, tuple[int, str]]) -> None:
+    """Make several written versions visible at once: their rows share one log file."""
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    rows = [(table, version, now, mode) for table, (version, mode) in written.items()]
+    commits = spark.createDataFrame(rows, COMMIT_SCHEMA)
+    if len(rows) > 1:
+        commits = commits.coalesce(1)
+    commits.write.mode("append").parquet(f"{target.rstrip('/')}/{COMMIT_LOG}")
+
+
+class PendingTables:
+    """New versions of several tables that become visible together, or not at all."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark, self.target = spark, target
+        self.written: dict[str, tuple[int, str]] = {}
+
+    def write(self, df: DataFrame, table: str, mode: str = REPLACE) -> DataFrame:
+        """Write a version without showing it; returns the rows just written."""
+        version = new_version()
+        path = _version_path(self.target, table, version)
+        df.write.mode("errorifexists").parquet(path)
+        self.written[table] = (version, mode)
+        return self.spark.read.parquet(path)
+
+    def commit(self) -> None:
+        commit_tables(self.spark, self.target, self.written)
 
 
 def _version_path(target: str, table: str, version: int) -> str:
@@ -176,12 +202,27 @@ def read_table(spark: SparkSession, target: str, table: str) -> DataFrame:
 
 def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
     if is_path_namespace(namespace):
-        return latest_version(spark, namespace, table) is not None
+        return latest_version(spark, namespace, table) is not None or plain_table(
+            spark, namespace, table) is not None
     return spark.catalog.tableExists(f"{namespace}.{table}")
 
 
+def plain_table(spark: SparkSession, namespace: str, table: str) -> DataFrame | None:
+    """A table stored as ``<namespace>/<table>.parquet`` without a commit log, if it exists."""
+    try:
+        return spark.read.parquet(table_path(namespace, table))
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_namespace_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     if is_path_namespace(namespace):
+        if latest_version(spark, namespace, table) is None:
+            found = plain_table(spark, namespace, table)
+            if found is not None:
+                return found
         return read_table(spark, namespace, table)
     return spark.table(f"{namespace}.{table}")
 

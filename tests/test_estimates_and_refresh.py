@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from planlines.plans import diagnostics, report
-from planlines.sources.tables import load_sources, read_table
+from planlines.sources.tables import PendingTables, load_sources, read_table
 from planlines.streaming.refresh import refresh_report
 from tests.oracle import bag
 
@@ -81,3 +81,34 @@ def test_refresh_equals_rebuild_and_rerun_changes_nothing(spark, data_dir, scrat
     assert lines_after == bag(tuple(r) for r in report.provision_lines(current).collect())
     again = refresh_report(current, scratch)
     assert bag(tuple(r) for r in again.collect()) == bag(tuple(r) for r in rebuilt.collect())
+
+
+def _same_tables(spark, left, right):
+    for table in ("provision_lines", "option_groups", "final_options"):
+        a, b = read_table(spark, left, table), read_table(spark, right, table)
+        assert bag(tuple(r) for r in a.select(*b.columns).collect()) == bag(tuple(r) for r in b.collect())
+
+
+@pytest.mark.parametrize("options", [
+    {}, {"mode": "null_safe"}, {"provision_type": "Copay", "separator": "; "}])
+def test_refresh_survives_a_stop_and_keeps_the_settings(spark, data_dir, scratch, monkeypatch, options):
+    current = load_sources(spark, os.path.join(data_dir, "odd"))
+    earlier = current.with_facts(
+        current.provision_history.where(F.col("effective_from") < F.lit("2020-06-01")))
+    report.provision_report(earlier, target=f"{scratch}/a", **options)
+    before = read_table(spark, f"{scratch}/a", "final_options").count()
+    write, stops = PendingTables.write, ["provision_lines", "option_groups", "final_options"]
+    for stop in stops[:1] if options else stops:
+        def stopping(self, df, table, *mode):
+            written = write(self, df, table, *mode)
+            if table == stop:
+                raise RuntimeError("stopped on purpose")
+            return written
+        monkeypatch.setattr(PendingTables, "write", stopping)
+        with pytest.raises(RuntimeError):
+            refresh_report(current, f"{scratch}/a")
+        monkeypatch.setattr(PendingTables, "write", write)
+        assert read_table(spark, f"{scratch}/a", "final_options").count() == before
+    refresh_report(current, f"{scratch}/a")
+    report.provision_report(current, target=f"{scratch}/b", **options)
+    _same_tables(spark, f"{scratch}/a", f"{scratch}/b")

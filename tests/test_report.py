@@ -239,24 +239,9 @@ def test_final_export_reading_order_and_names(spark):
     assert keys == sorted(keys) and len(keys) == 6
 
 
-def test_fused_final_equals_null_safe_join(group_lines):
-    joined = report.final_options(group_lines, report.option_groups(group_lines), NULL_SAFE)
-    fused = report.final_options_fused(group_lines)
-    assert fused.columns == FINAL_COLUMNS
-    assert Counter(tuple(r) for r in fused.collect()) == Counter(
-        tuple(r) for r in joined.collect())
-
-
-def test_fused_final_on_real_lines(spark, data_dir):
-    import os
-
-    from planlines.sources.tables import load_sources
-    lines = report.provision_lines(load_sources(spark, os.path.join(data_dir, "odd"))).cache()
-    joined = report.final_options(lines, report.option_groups(lines), NULL_SAFE)
-    fused = report.final_options_fused(lines)
-    assert Counter(tuple(r) for r in fused.collect()) == Counter(
-        tuple(r) for r in joined.collect())
-    lines.unpersist()
+def test_null_safe_final_builds_each_string_once(group_lines):
+    plan = report.report_from_lines(group_lines, NULL_SAFE)._jdf.queryExecution().toString()
+    assert "Window" not in plan
 
 
 def test_custom_renderer_and_separator(spark):
