@@ -20,7 +20,7 @@ PERCENT = 80
 # Words are counted in so many buckets by digest, which any executor can hold.
 COUNTERS = 1 << 17
 # A line's possible matches are tried so many at a time, from the earliest on.
-TRIED_AT_ONCE = 4
+TRIED_AT_ONCE = 16
 
 
 def bucket(word: Column) -> Column:

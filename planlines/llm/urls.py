@@ -87,7 +87,8 @@ def calibrated_threshold(scored: DataFrame) -> float:
     """Score at which the shares of wrongly accepted and wrongly rejected URLs add up to least.
 
     ``scored`` has ``score`` and ``accepted``.  Scores are counted in steps of
-    0.01.  Without URLs of both kinds the threshold is 0.
+    0.01, and the threshold lies in the middle of the gap between two steps.
+    Without URLs of both kinds it is 0.
     """
     steps = (scored.groupBy(F.floor(F.col("score") * 100).alias("step"))
              .agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")))
@@ -98,8 +99,9 @@ def calibrated_threshold(scored: DataFrame) -> float:
     counts = steps.agg(F.sum("good"), F.sum("bad")).first()
     if not counts[0] or not counts[1]:
         return 0.0
-    best = steps.select("step", wrong.alias("wrong")).orderBy("wrong", F.abs("step"), "step").first()
-    return best["step"] / 100
+    middle = (F.col("step") + F.coalesce(F.lag("step").over(Window.orderBy("step")) + 1, "step")) / 2
+    best = steps.select(middle.alias("middle"), wrong.alias("wrong")).orderBy("wrong", F.abs("middle"), "middle").first()
+    return best["middle"] / 100
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
