@@ -8,7 +8,9 @@ A document that crosses a cut gives one piece on either side.
 
 from __future__ import annotations
 
+import functools
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +25,17 @@ from planlines.sources.tables import cut_lineage
 WINDOW = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
 
 def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit numbers.
 
@@ -50,19 +56,24 @@ class WordEncoder:
             if len(self.known) + len(new) > CACHED_WORDS:
                 self.known.clear()
                 new = list(set(words))
-            found = self.tokenizer.encode_batch([w.decode("utf-8") for w in new],
-                                                add_special_tokens=False)
-            self.known.update(
-                (w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, found))
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in new],
+                                                     add_special_tokens=False)
+            self.known.update((w, pack_ids(x.ids)) for w, x in zip(new, found))
         return b"".join(map(self.known.__getitem__, words))
 
 
+@functools.cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for each Python worker, which later tasks find with its words."""
+    return WordEncoder(path)
+
+
 def token_ids(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
     """Each document's ids, its partition, and the ids before it in that partition."""
-    end = np.array([end_id], "<u4").tobytes()
+    end = pack_ids([end_id])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = WordEncoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, part, before = word_encoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows = batch.slice(at, 256)
