@@ -65,6 +65,8 @@ class WordEncoder:
 @functools.cache
 def word_encoder(path: str) -> WordEncoder:
     """One encoder for each Python worker, which later tasks find with its words."""
+    # Spark already keeps every core busy with tasks; more threads only get in their way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(path)
 
 
