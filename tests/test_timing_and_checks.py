@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from planlines.operators import contracts
 from planlines.functions.timing import elapsed_ms, format_padded, percent_share
 from planlines.plans import diagnostics, timing
 from planlines.sources.schemas import RUN_LOG
@@ -78,7 +79,7 @@ def test_timing_functions(spark):
 def test_check_contract_counts_every_rule(spark):
     df = spark.createDataFrame([(1, "A", "x"), (1, None, "yy"), (2, "A", None)],
                                "record_id bigint, status string, label string")
-    got = {(r["rule"], r["column"]): r["violations"] for r in diagnostics.check_contract(
+    got = {(r["rule"], r["column"]): r["violations"] for r in contracts.check_contract(
         df, "record_id", ["record_id", "status"], {"label": 1}).collect()}
     assert got == {("unique", "record_id"): 2, ("not_null", "record_id"): 0,
                    ("not_null", "status"): 1, ("max_length", "label"): 1}
