@@ -31,8 +31,8 @@ BANDS, ROWS = 32, 4
 # Of 128 one-bit minima, a pair of similarity 0.8 has 13 unlike on average, and over 32 once
 # in a million.
 MOST_UNLIKE_BITS = 32
-# The last round has 512 such bits: 51 unlike on average, and over 84 once in a million.
-LONG_BITS, MOST_UNLIKE_LONG = 512, 84
+# The last round has two bits each of 512 minima: 77 unlike on average, and over 116 once in a million.
+LONG_MINIMA, MOST_UNLIKE_LONG = 512, 116
 HUB_ROUNDS = 1
 SALTS = 32
 CACHED_WORDS = 500_000
@@ -74,9 +74,11 @@ def minima(shingles: np.ndarray, factor: np.ndarray, shift: np.ndarray) -> np.nd
     return least
 
 
-def one_bit_minima(shingles: np.ndarray, factor: np.ndarray) -> np.ndarray:
-    low = (minima(shingles, factor, factor >> np.uint64(7)) >> np.uint64(24)) & np.uint64(1)
-    return np.packbits(low.astype(np.uint8)).view(np.int64)
+def two_bit_minima(shingles: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    """The first bit of every minimum, then the second of each."""
+    low = minima(shingles, factor, factor >> np.uint64(7)) >> np.uint64(24)
+    planes = np.concatenate([low, low >> np.uint64(1)]) & np.uint64(1)
+    return np.packbits(planes.astype(np.uint8)).view(np.int64)
 
 
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -113,9 +115,9 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """Full sets of the documents whose ids are in ``wanted``, as bytes, and ``LONG_BITS`` one-bit minima."""
+    """Full sets of the documents whose ids are in ``wanted``, as bytes, and ``LONG_MINIMA`` two-bit minima."""
     draws = np.random.default_rng(17)
-    factor = draws.integers(0, 1 << 63, LONG_BITS, np.uint64) * np.uint64(2) + np.uint64(1)
+    factor = draws.integers(0, 1 << 63, LONG_MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(shingle_words)
@@ -123,7 +125,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> Data
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
                 sets = [shingles(x.as_py()) for x in part.column(1)]
-                bits = [one_bit_minima(x, factor) for x in sets]
+                bits = [two_bit_minima(x, factor) for x in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([x.tobytes() for x in sets], pa.binary()),
                      pa.array(bits, pa.list_(pa.int64()))], ["doc_id", "shingles", "bits"])
@@ -199,6 +201,13 @@ def _alike(a: str, b: str) -> Column:
     return unlike <= MOST_UNLIKE_BITS
 
 
+def unlike_minima(a: str, b: str) -> Column:
+    """How many of the two-bit minima in columns ``a`` and ``b`` differ."""
+    half = LONG_MINIMA // 64
+    differ = [F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i))) for i in range(2 * half)]
+    return sum(F.bit_count(x.bitwiseOR(y)) for x, y in zip(differ[:half], differ[half:]))
+
+
 def common_shingles(sets: DataFrame, wanted: DataFrame) -> DataFrame:
     """``rep``, its set size ``n`` and how many of its shingles another wanted document has too.
 
@@ -248,14 +257,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                                                    F.col("hub.component").alias("its"))
         else:
             common = common_shingles(sets, buckets.select(F.col("at.rep").alias("doc_id")).distinct())
-            left, _ = cut_lineage(buckets.join(common, F.col("at.rep") == F.col("rep")))
-            right = left.select("key", F.col("at").alias("other"), F.col("component").alias("its"),
-                                F.col("n").alias("its_n"), F.col("common").alias("its_common"), F.col("bits").alias("its_bits"))
-            unlike = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("its_bits")[i])) for i in range(LONG_BITS // 64))
+            keys = buckets.groupBy("at").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+            left, _ = cut_lineage(buckets.join(keys, "at").join(common, F.col("at.rep") == F.col("rep")))
+            right = left.select("key", F.col("at").alias("other"), F.col("component").alias("its"), F.col("n").alias("its_n"),
+                                F.col("common").alias("its_common"), F.col("bits").alias("its_bits"), F.col("keys").alias("its_keys"))
             most = F.least("common", "its_common")
             met = left.join(right, "key").where(
-                (F.col("component") < F.col("its")) & (unlike <= MOST_UNLIKE_LONG)
-                & (most * 100 >= (F.col("n") + F.col("its_n") - most) * round(similarity * 100)))
+                (F.col("component") < F.col("its")) & _alike("at", "other") & (unlike_minima("bits", "its_bits") <= MOST_UNLIKE_LONG)
+                & (most * 100 >= (F.col("n") + F.col("its_n") - most) * round(similarity * 100))
+                # A pair that shares several buckets is made in the first of them alone.
+                & (F.get(F.array_intersect("keys", "its_keys"), F.lit(0)) == F.col("key")))
         pairs = (met.where((F.col("component") != F.col("its")) & _alike("at", "other"))
                  .select(F.least("at.rep", "other.rep").alias("a"), F.greatest("at.rep", "other.rep").alias("b"))
                  .distinct())
