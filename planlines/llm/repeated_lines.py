@@ -19,61 +19,62 @@ from planlines.sources.tables import cut_lineage
 PERCENT = 80
 # Words are counted in so many buckets by digest, which any executor can hold.
 COUNTERS = 1 << 17
-# A line's possible matches are tried so many at a time, from the earliest on.
-TRIED_AT_ONCE = 16
+# A line's possible matches are dealt into so many lots, and the earliest of each lot is tried.
+# The few lines that need another round get more lots each time.
+LOTS, MORE_LOTS = 16, 8
 
 
-def bucket(word: Column) -> Column:
-    return F.pmod(word, F.lit(COUNTERS)).cast("int")
+def words_in(text: Column) -> Column:
+    # Splitting at a single blank is much faster than at a pattern, which few texts need.
+    words = F.when(text.rlike(r"[\x09-\x0D]"), F.split(text, SPACE)).otherwise(F.split(text, " "))
+    return F.array_remove(words, "")
 
 
-def word_digests(line: Column) -> Column:
-    """Distinct words of a line, each as a 64-bit digest."""
-    return F.array_distinct(F.transform(F.filter(F.split(line, SPACE), lambda w: w != ""), lambda w: F.xxhash64(w)))
+def bucket(digest: Column) -> Column:
+    return digest.bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
 
 
-def word_frequencies(docs: DataFrame) -> bytearray:
-    """One byte for each bucket: how common its words are in ``docs``, in steps of a twelfth."""
-    words = docs.select(F.explode(F.split(text_of(docs), SPACE)).alias("word"))
+def word_frequencies(docs: DataFrame) -> Column:
+    """An array with a number from 0 to 127 for each bucket: how common its words are in ``docs``."""
+    words = docs.select(F.explode(words_in(text_of(docs))).alias("word"))
     counts = words.groupBy(bucket(F.xxhash64("word")).alias("bucket")).agg(F.log2(F.count("*") + 1).alias("n"))
-    table = bytearray(COUNTERS)
+    table = ["0"] * COUNTERS
     for row in counts.collect():
-        table[row["bucket"]] = min(int(row["n"] * 8), 255)
-    return table
+        table[row["bucket"]] = str(min(int(row["n"] * 4), 127))
+    return F.split(F.lit(",".join(table)), ",").cast("array<bigint>")
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """Every line with its place: id and digest of its document, and its number there."""
+def ranked_words(line: Column, frequencies: Column) -> Column:
+    """Distinct words of a line from rare to common: the frequency in 7 bits, then 56 bits of digest."""
+    digests = F.array_distinct(F.transform(words_in(line), lambda w: F.xxhash64(w)))
+    return F.sort_array(F.transform(digests, lambda w: F.call_function(
+        "shiftleft", F.get(frequencies, bucket(w)), F.lit(56)).bitwiseOR(F.shiftrightunsigned(w, 8))))
+
+
+def ranked_lines(docs: DataFrame) -> DataFrame:
+    """Every line that has words: its ``place``, its ``words``, their number, digests and bitmap.
+
+    A place is the id and digest of the document, and the line's number there.
+    """
     numbered = docs.select(docs["doc_id"], F.hash(text_of(docs)).alias("tag"),
                            F.posexplode(F.split(text_of(docs), "\n")).alias("line", "text"))
-    return numbered.select(F.struct("doc_id", "tag", "line").alias("place"), word_digests(F.col("text")).alias("words")
-                           ).where(F.size("words") > 0)
+    # Written before they are used, so that words are ranked once.
+    lines, _ = cut_lineage(numbered.select(F.struct("doc_id", "tag", "line").alias("place"),
+                                           ranked_words(F.col("text"), word_frequencies(docs)).alias("words")))
+    # The bits in which two lines differ are at most the words in which they do.
+    bits = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+    return lines.where(F.size("words") > 0).select(
+        "place", "words", F.size("words").alias("size"), F.xxhash64("words").alias("digest"),
+        F.xxhash64(F.lit(1), "words").alias("digest2"), bits.alias("bits"))
 
 
-def ranked_lines(docs: DataFrame) -> DataFrame:
-    """Lines with their size, digest, bitmap and rarest words."""
-    table = F.lit(word_frequencies(docs))
-    ranked = F.transform(F.sort_array(F.transform("words", lambda w: F.struct(
-        F.substring(table, bucket(w) + 1, F.lit(1)).alias("common"), w.alias("w")))), lambda x: x["w"])
-
-    def bitmap(half: int) -> Column:
-        # The bits in which two lines differ are at most the words in which they do.
-        return F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: F.when(
-            F.shiftright(w, 6).bitwiseAND(F.lit(1)) == half,
-            bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int")))
-        ).otherwise(bits))
-
-    size = F.size("words")
-    rarest = size - F.ceil(size * PERCENT / 100).cast("int") + 1
-    return (lines_of(docs).withColumn("words", ranked)
-            .select("place", size.alias("size"), F.xxhash64("words").alias("digest"),
-                    F.xxhash64(F.lit(1), "words").alias("digest2"), bitmap(0).alias("bits_a"), bitmap(1).alias("bits_b"),
-                    F.slice("words", F.lit(1), rarest).alias("rarest")))
-
-
-def candidate_pairs(classes: DataFrame, tried: DataFrame | None) -> DataFrame:
-    """For each line the earliest possible matches not yet tried, ``TRIED_AT_ONCE`` at most."""
-    rows = classes.select("place", "size", "bits_a", "bits_b", F.posexplode("rarest").alias("at", "word"))
+def candidate_pairs(classes: DataFrame, tried: DataFrame | None, lots: int) -> DataFrame:
+    """For each line the earliest possible match of each lot that is not yet tried.
+
+    ``tried`` has those of the round before, which had fewer lots.
+    """
+    rows = classes.select("place", "size", "bits", F.posexplode("rarest").alias("at", "word"))
     a, b = rows.alias("a"), rows.alias("b")
     if tried is not None:
         b = rows.join(tried.select(F.col("later").alias("place")).distinct(), "place", "left_semi").alias("b")
@@ -81,21 +82,24 @@ def candidate_pairs(classes: DataFrame, tried: DataFrame | None) -> DataFrame:
     # Words that lines of these sizes must share to match.
     need = F.ceil(both * PERCENT / (100 + PERCENT))
     left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    unlike = sum(F.bit_count(F.col(f"a.bits_{x}").bitwiseXOR(F.col(f"b.bits_{x}"))) for x in "ab")
+    unlike = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
     met = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.place") < F.col("b.place"))
                  & (F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * PERCENT)
                  & (left >= need) & (unlike <= both - 2 * need))
     met = met.select(F.col("b.place").alias("later"), F.col("a.place").alias("earlier"),
-                     F.pmod(F.xxhash64("a.place"), F.lit(TRIED_AT_ONCE)).alias("turn"))
+                     F.pmod(F.xxhash64("a.place"), F.lit(lots)).alias("lot"))
     if tried is not None:
-        met = met.join(tried.withColumnRenamed("earlier", "done"), ["later", "turn"]).where("earlier > done")
-    return met.groupBy("later", "turn").agg(F.min("earlier").alias("earlier"), F.max("earlier").alias("last"))
+        # A former lot holds every ``lots // MORE_LOTS``-th of the present ones.
+        met = (met.withColumn("former", F.col("lot") % (lots // MORE_LOTS))
+               .join(tried.select("later", F.col("lot").alias("former"), F.col("earlier").alias("done")), ["later", "former"])
+               .where("earlier > done"))
+    return met.groupBy("later", "lot").agg(F.min("earlier").alias("earlier"), F.max("earlier").alias("last"))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Later lines of ``pairs`` whose full word set matches that of the earlier one."""
     wanted = pairs.select(F.col("later").alias("place")).union(pairs.select("earlier")).distinct()
-    sets, _ = cut_lineage(lines_of(docs).join(wanted, "place", "left_semi").dropDuplicates(["place"]))
+    sets, _ = cut_lineage(lines.select("place", "words").join(wanted, "place", "left_semi").dropDuplicates(["place"]))
     shared = F.size(F.array_intersect("words", "others"))
     return (pairs.join(sets.withColumnRenamed("place", "later"), "later")
             .join(sets.select(F.col("place").alias("earlier"), F.col("words").alias("others")), "earlier")
@@ -111,22 +115,25 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     null text counts as empty.  Rows that agree in id and text are one
     document; null ids come first.
     """
-    lines, _ = cut_lineage(ranked_lines(docs))
+    lines = ranked_lines(docs)
     key = ["digest", "digest2"]
-    classes, _ = cut_lineage(lines.groupBy(*key).agg(F.min("place").alias("place"), *(
-        F.first(c).alias(c) for c in ("size", "bits_a", "bits_b", "rarest"))))
-    repeats, tried = None, None
+    # Two matching lines share one of these words.
+    rarest = F.slice("words", F.lit(1), F.col("size") - F.ceil(F.col("size") * PERCENT / 100).cast("int") + 1)
+    classes, _ = cut_lineage(lines.withColumn("rarest", rarest).groupBy(*key).agg(
+        F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("size", "bits", "rarest"))))
+    repeats, tried, lots = None, None, LOTS
     while True:
-        pairs, found = cut_lineage(candidate_pairs(classes, tried), F.count("*").alias("n"))
+        pairs, found = cut_lineage(candidate_pairs(classes, tried, lots), F.count("*").alias("n"))
         if not found["n"]:
             break
-        new, _ = cut_lineage(confirmed(pairs, docs))
+        new, _ = cut_lineage(confirmed(pairs, lines))
         repeats = new if repeats is None else repeats.unionByName(new)
         # Lines whose tried matches all failed go on, if there are later ones to try.
         tried, found = cut_lineage(pairs.where("earlier < last").join(new.withColumnRenamed("place", "later"), "later", "left_anti")
-                                   .select("later", "turn", "earlier"), F.count("*").alias("n"))
+                                   .select("later", "lot", "earlier"), F.count("*").alias("n"))
         if not found["n"]:
             break
+        lots *= MORE_LOTS
     if repeats is not None:
         classes = classes.join(repeats.withColumn("repeats", F.lit(True)), "place", "left")
     else:
