@@ -21,7 +21,7 @@ PERCENT = 80
 COUNTERS = 1 << 17
 # A line's possible matches are dealt into so many lots, and the earliest of each lot is tried.
 # The few lines that need another round get more lots each time.
-LOTS, MORE_LOTS = 16, 8
+LOTS, MORE_LOTS = 16, 64
 
 
 def words_in(text: Column) -> Column:
