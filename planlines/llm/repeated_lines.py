@@ -5,7 +5,8 @@ match if they share at least four fifths of their joint words.  Each line's
 words are ordered from rare to common.  Two matching lines must share one of
 their first few words, and how far along it stands, how long both lines are
 and a bitmap of their words rule out most other pairs before the full sets
-are compared.
+are compared.  Lines of a large family of near copies are first compared with
+its earliest member alone, which settles most of them without pairing them all.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from planlines.sources.tables import cut_lineage
 PERCENT = 80
 # Words are counted in so many buckets by digest, which any executor can hold.
 COUNTERS = 1 << 17
-# A line's possible matches are dealt into so many lots, and the earliest of each lot is tried.
-# The few lines that need another round get more lots each time.
-LOTS, MORE_LOTS = 16, 64
+# A line first meets the earliest lines that share one of so many of its rarest words.
+FIRST_WORDS = 3
+# The places of lines to compare are broadcast up to this number, at about 100 bytes each.
+MOST_BROADCAST = 500_000
 
 
 def words_in(text: Column) -> Column:
@@ -51,55 +53,89 @@ def ranked_words(line: Column, frequencies: Column) -> Column:
         "shiftleft", F.get(frequencies, bucket(w)), F.lit(56)).bitwiseOR(F.shiftrightunsigned(w, 8))))
 
 
-def ranked_lines(docs: DataFrame) -> DataFrame:
-    """Every line that has words: its ``place``, its ``words``, their number, digests and bitmap.
+def numbered_lines(docs: DataFrame) -> DataFrame:
+    """The ``text`` of every line and its ``place``: id and digest of the document, and number there."""
+    lines = docs.select(docs["doc_id"], F.hash(text_of(docs)).alias("tag"),
+                        F.posexplode(F.split(text_of(docs), "\n")).alias("line", "text"))
+    return lines.select(F.struct("doc_id", "tag", "line").alias("place"), "text")
+
 
-    A place is the id and digest of the document, and the line's number there.
+def bitmap(words: Column, half: int) -> Column:
+    """One half of a 128-bit map, in which each word flips a bit.
+
+    The bits in which two lines differ are at most the words in which they do.
     """
-    numbered = docs.select(docs["doc_id"], F.hash(text_of(docs)).alias("tag"),
-                           F.posexplode(F.split(text_of(docs), "\n")).alias("line", "text"))
-    # Written before they are used, so that words are ranked once.
-    lines, _ = cut_lineage(numbered.select(F.struct("doc_id", "tag", "line").alias("place"),
-                                           ranked_words(F.col("text"), word_frequencies(docs)).alias("words")))
-    # The bits in which two lines differ are at most the words in which they do.
-    bits = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+    own = F.filter(words, lambda w: w.bitwiseAND(F.lit(64)) == 64 * half)
+    return F.aggregate(own, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
-    return lines.where(F.size("words") > 0).select(
-        "place", "words", F.size("words").alias("size"), F.xxhash64("words").alias("digest"),
-        F.xxhash64(F.lit(1), "words").alias("digest2"), bits.alias("bits"))
 
 
-def candidate_pairs(classes: DataFrame, tried: DataFrame | None, lots: int) -> DataFrame:
-    """For each line the earliest possible match of each lot that is not yet tried.
+def ranked_lines(docs: DataFrame) -> DataFrame:
+    """What stands for every line that has words: its size, digests, bitmap and ``rarest`` words.
 
-    ``tried`` has those of the round before, which had fewer lots.
+    Two matching lines share one of their rarest words.  These are stored as
+    short digests: words that agree in them by chance only add a pair to compare.
     """
-    rows = classes.select("place", "size", "bits", F.posexplode("rarest").alias("at", "word"))
+    lines = numbered_lines(docs).select("place", ranked_words(F.col("text"), word_frequencies(docs)).alias("words"))
+    size = F.size("words")
+    rarest = F.slice("words", F.lit(1), size - F.ceil(size * PERCENT / 100).cast("int") + 1)
+    # Written before they are used, so that words are ranked once.
+    ranked, _ = cut_lineage(lines.select(
+        "place", size.alias("size"),
+        F.xxhash64("words").alias("digest"), F.xxhash64(F.lit(1), "words").alias("digest2"),
+        bitmap(F.col("words"), 0).alias("bits_a"), bitmap(F.col("words"), 1).alias("bits_b"),
+        F.transform(rarest, lambda w: F.hash(w)).alias("rarest")))
+    return ranked.where("size > 0")
+
+
+def shared_words_needed(sizes: Column) -> Column:
+    """Words that two lines must share to match, from the sum of their sizes."""
+    return F.ceil(sizes * PERCENT / (100 + PERCENT))
+
+
+def unlike_bits(a: str, b: str) -> Column:
+    return sum(F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) for bits in ("bits_a", "bits_b"))
+
+
+def pairs_with_earliest(classes: DataFrame) -> DataFrame:
+    """Each line with the earliest of its size that has one of its rarest words."""
+    line = F.struct("place", "bits_a", "bits_b").alias("line")
+    rows = classes.select("size", line, F.explode(F.slice("rarest", 1, FIRST_WORDS)).alias("word"))
+    earliest = rows.groupBy("word", "size").agg(F.min("line").alias("first"))
+    both = F.col("size") * 2
+    return (rows.join(earliest, ["word", "size"])
+            .where((F.col("first.place") < F.col("line.place"))
+                   & (unlike_bits("line", "first") <= both - 2 * shared_words_needed(both)))
+            .select(F.col("line.place").alias("later"), F.col("first.place").alias("earlier")).distinct())
+
+
+def candidate_pairs(classes: DataFrame) -> DataFrame:
+    """Each line that is not yet ``settled`` with every earlier line that may match it."""
+    # Settled lines have a negative size, in place of a flag that only one side needs:
+    # so both sides stay alike and are shuffled once.
+    signed = F.when(F.col("settled"), -F.col("size")).otherwise(F.col("size")).alias("signed")
+    rows = classes.select("place", signed, "bits_a", "bits_b", F.posexplode("rarest").alias("at", "word"))
     a, b = rows.alias("a"), rows.alias("b")
-    if tried is not None:
-        b = rows.join(tried.select(F.col("later").alias("place")).distinct(), "place", "left_semi").alias("b")
-    both = F.col("a.size") + F.col("b.size")
-    # Words that lines of these sizes must share to match.
-    need = F.ceil(both * PERCENT / (100 + PERCENT))
-    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    unlike = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    met = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.place") < F.col("b.place"))
-                 & (F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * PERCENT)
-                 & (left >= need) & (unlike <= both - 2 * need))
-    met = met.select(F.col("b.place").alias("later"), F.col("a.place").alias("earlier"),
-                     F.pmod(F.xxhash64("a.place"), F.lit(lots)).alias("lot"))
-    if tried is not None:
-        # A former lot holds every ``lots // MORE_LOTS``-th of the present ones.
-        met = (met.withColumn("former", F.col("lot") % (lots // MORE_LOTS))
-               .join(tried.select("later", F.col("lot").alias("former"), F.col("earlier").alias("done")), ["later", "former"])
-               .where("earlier > done"))
-    return met.groupBy("later", "lot").agg(F.min("earlier").alias("earlier"), F.max("earlier").alias("last"))
-
-
-def confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    size_a, size_b = F.abs("a.signed"), F.abs("b.signed")
+    both = size_a + size_b
+    need = shared_words_needed(both)
+    left = F.least(size_a - F.col("a.at"), size_b - F.col("b.at"))
+    # One condition on both sides, which can't be moved below the shuffle of one.
+    open_and_later = F.when(F.col("b.signed") > 0, F.col("a.place") < F.col("b.place"))
+    return (a.join(b, (F.col("a.word") == F.col("b.word")) & open_and_later
+                   & (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * PERCENT)
+                   & (left >= need) & (unlike_bits("a", "b") <= both - 2 * need))
+            .select(F.col("b.place").alias("later"), F.col("a.place").alias("earlier")).distinct())
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Later lines of ``pairs`` whose full word set matches that of the earlier one."""
-    wanted = pairs.select(F.col("later").alias("place")).union(pairs.select("earlier")).distinct()
-    sets, _ = cut_lineage(lines.select("place", "words").join(wanted, "place", "left_semi").dropDuplicates(["place"]))
+    wanted, found = cut_lineage(pairs.select(F.col("later").alias("place")).union(pairs.select("earlier")).distinct(),
+                                F.count("*").alias("n"))
+    if found["n"] <= MOST_BROADCAST:  # spares the shuffle of all lines
+        wanted = F.broadcast(wanted)
+    sets, _ = cut_lineage(numbered_lines(docs).join(wanted, "place", "left_semi").dropDuplicates(["place"])
+                          .select("place", F.array_distinct(words_in(F.col("text"))).alias("words")))
     shared = F.size(F.array_intersect("words", "others"))
     return (pairs.join(sets.withColumnRenamed("place", "later"), "later")
             .join(sets.select(F.col("place").alias("earlier"), F.col("words").alias("others")), "earlier")
@@ -117,38 +153,26 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = ranked_lines(docs)
     key = ["digest", "digest2"]
-    # Two matching lines share one of these words.
-    rarest = F.slice("words", F.lit(1), F.col("size") - F.ceil(F.col("size") * PERCENT / 100).cast("int") + 1)
-    classes, _ = cut_lineage(lines.withColumn("rarest", rarest).groupBy(*key).agg(
-        F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("size", "bits", "rarest"))))
-    repeats, tried, lots = None, None, LOTS
-    while True:
-        pairs, found = cut_lineage(candidate_pairs(classes, tried, lots), F.count("*").alias("n"))
-        if not found["n"]:
-            break
-        new, _ = cut_lineage(confirmed(pairs, lines))
-        repeats = new if repeats is None else repeats.unionByName(new)
-        # Lines whose tried matches all failed go on, if there are later ones to try.
-        tried, found = cut_lineage(pairs.where("earlier < last").join(new.withColumnRenamed("place", "later"), "later", "left_anti")
-                                   .select("later", "lot", "earlier"), F.count("*").alias("n"))
-        if not found["n"]:
-            break
-        lots *= MORE_LOTS
-    if repeats is not None:
-        classes = classes.join(repeats.withColumn("repeats", F.lit(True)), "place", "left")
-    else:
-        classes = classes.withColumn("repeats", F.lit(None).cast("boolean"))
-    removed = (lines.select("place", *key).join(classes.select(F.col("place").alias("first"), "repeats", *key), key)
-               .where("repeats or place <> first").groupBy("place.doc_id", "place.tag")
+    classes, _ = cut_lineage(lines.groupBy(*key).agg(
+        F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("size", "bits_a", "bits_b", "rarest"))))
+    pairs, _ = cut_lineage(pairs_with_earliest(classes))
+    repeats, _ = cut_lineage(confirmed(pairs, docs))
+    marked = repeats.select(F.col("place"), F.lit(True).alias("found"))
+    pairs, _ = cut_lineage(candidate_pairs(
+        classes.join(marked, "place", "left").withColumn("settled", F.col("found").isNotNull())))
+    repeats = marked.unionByName(confirmed(pairs, docs).withColumn("found", F.lit(True)))
+    removed = (lines.select("place", *key)
+               .join(classes.join(repeats, "place", "left").select(F.col("place").alias("first"), "found", *key), key)
+               .where("found or place <> first").groupBy("place.doc_id", "place.tag")
                .agg(F.collect_set("place.line").alias("removed")))
-    rows = docs.select(F.struct("*").alias("row"), text_of(docs).alias("text"), F.hash(text_of(docs)).alias("tag"))
+    rows = docs.select(F.struct("*").alias("row"), F.hash(text_of(docs)).alias("tag"))
+    same = F.col("row.doc_id").eqNullSafe(removed["doc_id"]) & (rows["tag"] == removed["tag"])
+    found = rows.join(removed, same, "left").withColumn("text", F.coalesce(F.col("row.text").cast("string"), F.lit("")))
     split = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("removed"))
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n"))
-    same = F.col("row.doc_id").eqNullSafe(removed["doc_id"]) & (rows["tag"] == removed["tag"])
-    return rows.join(removed, same, "left").select("row", text.alias("text"),
-                                                   F.sort_array(F.coalesce("removed", F.array())).alias("removed"))
+    return found.select("row", text.alias("text"), F.sort_array(F.coalesce("removed", F.array())).alias("removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
