@@ -1,9 +1,10 @@
 """Packing documents into fixed token windows: concatenate and cut.
 
 One pass turns texts into token ids and notes where each document starts
-within its partition.  Prefix sums over the partitions' totals then place
-every document in one global stream, which is cut every ``window`` tokens.
-A document that crosses a cut gives one piece on either side.
+within its partition, or within its part of an input file where the files'
+order counts.  Prefix sums over the totals of these then place every document
+in one global stream, which is cut every ``window`` tokens.  A document that
+crosses a cut gives one piece on either side.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from planlines.llm.common import read, text_of
 from planlines.sources.tables import cut_lineage
@@ -26,6 +28,8 @@ WINDOW = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 CACHED_WORDS = 1_000_000
+# What tells the runs of documents apart that one task reads in a row.
+RUN = ["file", "block", "part"]
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -70,42 +74,64 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def token_ids(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
-    """Each document's ids, its partition, and the ids before it in that partition."""
+def file_split(docs: DataFrame) -> tuple[Column, Column]:
+    """The file each row is read from and where its split of that file starts, if it is read from one."""
+    try:
+        source = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(""), F.lit(0)
+    return source["file_path"], source["file_block_start"]
+
+
+def run_order() -> list[Column]:
+    """Sorts runs as their rows were written; Spark's file numbers outgrow their leading zeros."""
+    number = lambda pattern: F.regexp_extract("file", pattern, 1).try_cast("long")
+    return [number(r"part-(\d+)[^/]*$"), number(r"-c(\d+)[^/]*$"), *map(F.col, RUN)]
+
+
+def token_ids(docs: DataFrame, vocabulary: str, end_id: int = END_ID, in_file_order: bool = False) -> DataFrame:
+    """Each document's ids, its run, and the ids before it in that run."""
     end = pack_ids([end_id])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = word_encoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, part = word_encoder(vocabulary), TaskContext.get().partitionId()
+        totals: dict[tuple[str, int], int] = {}
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows = batch.slice(at, 256)
                 ids = [encoder(x.as_py()) + end for x in rows.column(1)]
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                starts = before + np.cumsum(sizes) - sizes
-                before += int(sizes.sum())
+                sizes, starts = [len(x) // 4 for x in ids], []
+                for run, size in zip(zip(rows.column(2).to_pylist(), rows.column(3).to_pylist()), sizes):
+                    starts.append(totals.get(run, 0))
+                    totals[run] = starts[-1] + size
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array([part] * len(ids), pa.int32()),
-                     pa.array(starts), pa.array(sizes), pa.array(ids, pa.binary())],
-                    ["doc_id", "part", "before", "doc_tokens", "ids"])
+                    [rows.column(0), rows.column(2), rows.column(3), pa.array([part] * len(ids), pa.int32()),
+                     pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
+                    ["doc_id", *RUN, "before", "doc_tokens", "ids"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of(docs).alias("text"))
-            .mapInArrow(encode, "doc_id long, part int, before long, doc_tokens long, ids binary"))
+    file, block = file_split(docs) if in_file_order else (F.lit(""), F.lit(0))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of(docs).alias("text"),
+                        file.alias("file"), block.cast("long").alias("block"))
+            .mapInArrow(encode, "doc_id long, file string, block long, part int, before long, doc_tokens long, "
+                                "ids binary"))
 
 
-def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW, in_file_order: bool = False) -> DataFrame:
     """One row per piece of a document in a window, with the piece's ``ids``.
 
     Every id of every row lies in exactly one piece.  A null or empty text is
     its end id alone; rows that share an id are packed one by one.  All
-    windows but the last are full.
+    windows but the last are full.  With ``in_file_order``, documents that are
+    read from a table follow each other as they were written to it; Spark
+    itself deals out files by size.
     """
     # The written rows fix each document's place, so a retried task can't move it.
-    encoded, _ = cut_lineage(token_ids(docs, vocabulary))
-    # One row per input partition, whose prefix sums are small enough to copy everywhere.
-    totals = encoded.groupBy("part").agg(F.max(F.col("before") + F.col("doc_tokens")).alias("total"))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
-    placed = encoded.join(F.broadcast(bases), "part").withColumn("at", F.col("base") + F.col("before"))
+    encoded, _ = cut_lineage(token_ids(docs, vocabulary, in_file_order=in_file_order))
+    # One row per input split, whose prefix sums are small enough to copy everywhere.
+    totals = encoded.groupBy(*RUN).agg(F.max(F.col("before") + F.col("doc_tokens")).alias("total"))
+    earlier = Window.orderBy(*run_order()).rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select(*RUN, F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
+    placed = encoded.join(F.broadcast(bases), RUN).withColumn("at", F.col("base") + F.col("before"))
     first = F.floor(F.col("at") / window)
     last = F.floor((F.col("at") + F.col("doc_tokens") - 1) / window)
     cut = placed.select("doc_id", "doc_tokens", "ids", "at",
@@ -126,5 +152,5 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training windows as pieces with their token ids."""
-    return pack(docs, vocabulary_file())
+    """Training windows as pieces with their token ids, in the order in which the documents are stored."""
+    return pack(docs, vocabulary_file(), in_file_order=True)

@@ -145,6 +145,26 @@ def test_packing_is_an_exact_round_trip(docs, texts, odd, empty):
     assert packing.pack(odd, path).count() == 6 and packing.pack(empty, path).collect() == []
 
 
+def test_packing_keeps_the_stored_order_over_files_of_uneven_size(spark, scratch):
+    texts = [" ".join(invented(1 + i // 40, i)) for i in range(400)]
+    stored = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(12, "doc_id")
+    (stored.sortWithinPartitions("doc_id").write.option("parquet.block.size", 4096)
+     .option("parquet.page.size.row.check.min", 5).option("parquet.block.size.row.check.min", 5).parquet(f"{scratch}/docs"))
+    settings = {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        docs = spark.read.parquet(f"{scratch}/docs")
+        assert docs.rdd.getNumPartitions() > 12
+        pieces = packing.pack_documents(spark, docs, scratch).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    pieces.sort(key=lambda r: (r["sequence_id"], r["offset"]))
+    assert [r["doc_id"] for r in pieces if r["start"] == 0] == list(range(400))
+
+
 def test_words_encode_like_whole_texts():
     from tokenizers import Tokenizer
 
