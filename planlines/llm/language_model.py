@@ -6,9 +6,11 @@ recursion over its characters.  Words that the training documents hold are
 further pieces of the lattice, weighted by how often they occur; what
 absolute discounting takes from them goes to the splits.
 
-A text that has used a word is likelier to use it again.  So the lattice
-only pays for a document's first use of a word; later ones are drawn from the
-words so far, with the chances of a Pitman-Yor process.
+A text that has used a word is likelier to use it again.  So the words of a
+document follow a Dirichlet process: each is either drawn anew with the chances
+above, or repeats one of the words so far.  The score adds up every way in which
+that gives the text, and the chances of all texts of a length sum to 1.  How
+strongly texts repeat themselves is fitted to the training documents.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +34,12 @@ VOCABULARY = "piece_bpe_32k.model"
 # so each executor looks them up in its own copy; the others are joined.
 COMMON_SHARE = 1 / 250_000
 COUNTED_AT_ONCE = 500_000
-# Strength and discount of the process by which a document repeats its words.
-STRENGTH, DISCOUNT = 20.0, 0.8
+# Strength of the process by which documents repeat their words, where none teaches it.
+STRENGTH = 1000.0
 START = "▁"
 END = b""
+# Stands for a document's length among the counts of words; no word holds a space.
+LENGTH = b" "
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -46,43 +51,96 @@ def tokens(text: str) -> list[bytes]:
     return [*text.encode("utf-8").lower().split(), END]
 
 
-def log10_rising(start: float, steps: int) -> float:
-    """Log10 of start * (start + 1) * ..., over so many factors."""
-    return (math.lgamma(start + steps) - math.lgamma(start)) / math.log(10)
+def log10_again(start: float, times: float) -> float:
+    """Log10 of (start + 1) * (start + 2) * ... * (start + times - 1)."""
+    return (math.lgamma(start + times) - math.lgamma(start + 1)) / math.log(10)
 
 
-def log10_repeats(counts: Counter) -> float:
-    """Log10 chance of which words of a document are new and which repeat an earlier one."""
-    new = len(counts) * math.log10(DISCOUNT) + log10_rising(STRENGTH / DISCOUNT, len(counts))
-    again = sum(log10_rising(1 - DISCOUNT, n - 1) for n in counts.values() if n > 1)
-    return new + again - log10_rising(STRENGTH, counts.total())
+def log10_again_column(start: Column, times: Column) -> Column:
+    """The same by Stirling's series, for columns."""
+
+    def log_gamma(x: Column) -> Column:  # but for a constant
+        y = x + 8
+        series = (y - 0.5) * F.log(y) - y + 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y)
+        return series - F.log(math.prod((x + i for i in range(1, 8)), start=x))
+
+    return (log_gamma(start + times) - log_gamma(start + 1)) / math.log(10)
+
+
+def log10_text(counts: Counter, scores: dict[bytes, float], strength: float) -> float:
+    """Log10 chance of a text by how often it uses each word, from the words' own log10 chances.
+
+    Words without a score are left out, for the caller to add.
+    """
+    total = -math.log10(strength) - log10_again(strength, counts.total())
+    first = math.log10(strength)
+    for word, n in counts.items():
+        if (score := scores.get(word)) is not None:
+            total += first + score
+            if n > 1:
+                total += log10_again(strength * 10 ** score, n)
+    return total
 
 
 def count_words(docs: DataFrame, learns: Column) -> DataFrame:
-    """Every ``word`` of ``docs``, with its ``count`` in the rows that ``learns`` marks."""
+    """How many of the rows that ``learns`` marks (``docs``) use a ``word`` so many ``times``.
+
+    Counts are partial sums.  Words of other rows are there with 0 times, and
+    ``LENGTH`` has the number of tokens of each marked row.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
 
         def counted() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                ["word", "count"])
+                [pa.array([w for w, _ in counts], pa.binary()), pa.array([n for _, n in counts], pa.int64()),
+                 pa.array(list(counts.values()), pa.int64())], ["word", "times", "docs"])
 
         for batch in batches:
             for text, learn in zip(batch.column(0), batch.column(1)):
                 words = tokens(text.as_py())
                 if learn.as_py():
-                    counts.update(words)
+                    counts.update(Counter(words).items())
+                    counts[LENGTH, len(words)] += 1
                 else:
-                    counts.update(dict.fromkeys(words, 0))
+                    counts.update(zip(set(words), repeat(0)))
                 if len(counts) > COUNTED_AT_ONCE:
                     yield counted()
                     counts.clear()
         yield counted()
 
     return (docs.select(text_of(docs).alias("text"), learns.alias("learns"))
-            .mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count")))
+            .mapInArrow(count, "word binary, times long, docs long"))
+
+
+def fitted_strength(uses: DataFrame, scores: DataFrame, first_uses: int) -> float:
+    """The strength under which the training documents are likeliest.
+
+    ``first_uses`` is the number of different words of each document, summed
+    up, less the number of documents.
+    """
+    # Exact below 100, and within half a percent above, so that few different numbers remain.
+    times = F.round(F.exp(F.round(F.log("times"), 2)))
+    rows = (uses.where("times > 1").join(scores.select("word", "score"), "word", "left")
+            .groupBy(times.alias("times"), F.round("score", 2).alias("score")).agg(F.sum("docs").alias("docs")).collect())
+    if not rows:
+        return STRENGTH
+    # Lengths have no score.
+    terms = [(r["times"], 1.0, -r["docs"]) if r["score"] is None else (r["times"], 10 ** r["score"], r["docs"]) for r in rows]
+
+    def total(exponent: float) -> float:
+        strength = 10 ** exponent
+        return first_uses * exponent + sum(n * log10_again(strength * chance, k) for k, chance, n in terms)
+
+    low, high = 0.0, 6.0
+    while high - low > 1e-3:
+        third = (high - low) / 3
+        if total(low + third) < total(high - third):
+            low += third
+        else:
+            high -= third
+    return 10 ** ((low + high) / 2)
 
 
 class Lattice:
@@ -181,21 +239,26 @@ def score_documents(docs: DataFrame, learns: Column, vocabulary: str) -> DataFra
     mark alone.  Without training rows, the vocabulary's own weights remain.
     """
     counted = F.count_if(F.col("count") > 0).alias("kinds")
-    words, found = cut_lineage(count_words(docs, learns), F.sum("count").alias("n"), counted,
+    is_length = F.col("word") == F.lit(LENGTH)
+    uses, used = cut_lineage(count_words(docs, learns), F.sum(
+        F.when(F.col("times") > 0, F.when(is_length, -F.col("docs")).otherwise(F.col("docs")))).alias("first"))
+    words, found = cut_lineage(uses.where(~is_length).groupBy("word").agg(F.sum(F.col("times") * F.col("docs")).alias("count")),
+                               F.sum("count").alias("n"), counted,
                                F.count_if(F.col("count") == 1).alias("once"),
                                F.count_if(F.col("count") == 2).alias("twice"))
     n, kinds, once, twice = found["n"] or 0, found["kinds"], found["once"], found["twice"]
     discount = min(max(once / (once + 2 * twice), 0.1), 0.95) if once else 0.5
     scores, _ = cut_lineage(word_scores(words, learn_lattice(words, vocabulary), n, kinds, discount))
-    common = {bytes(r["word"]): (r["count"] > 0, r["base"], r["score"])
-              for r in scores.where(F.col("count") >= max(n * COMMON_SHARE, 1)).collect()}
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    strength = fitted_strength(uses, scores, used["first"] or 0)
+    rows = scores.where(F.col("count") >= max(n * COMMON_SHARE, 1)).collect()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        ({bytes(r["word"]): r["base"] for r in rows}, {bytes(r["word"]): r["score"] for r in rows}))
 
     def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One row with a document's sums over common words, then one for each other word.
         # A space comes before the first one's digest, so that it meets no word in the join
         # and such rows spread evenly.
-        common = shared.value
+        bases, chances = shared.value
         for batch in batches:
             for at in range(0, len(batch), 512):
                 rows = batch.slice(at, 512)
@@ -203,12 +266,12 @@ def score_documents(docs: DataFrame, learns: Column, vocabulary: str) -> DataFra
                 for i, (text, digest) in enumerate(zip(rows.column(1), rows.column(2))):
                     counts = Counter(tokens(text.as_py()))
                     size, rest = counts.total(), {}
-                    known, base, score = 0, 0.0, log10_repeats(counts)
+                    known, base, score = 0, 0.0, log10_text(counts, chances, strength)
                     for word, n in counts.items():
-                        if (x := common.get(word)) is None:
+                        if (x := bases.get(word)) is None:
                             rest[word] = n
-                        else:
-                            known, base, score = known + n * x[0], base + n * x[1], score + x[2]
+                        else:  # common words are all known
+                            known, base = known + n, base + n * x
                     docs_at += [i] * (len(rest) + 1)
                     names += [b" %d" % digest.as_py(), *rest]
                     times += [1, *rest.values()]
@@ -228,12 +291,13 @@ def score_documents(docs: DataFrame, learns: Column, vocabulary: str) -> DataFra
                     "base0 double, score0 double")
     add = lambda own, joined: F.sum(F.col(own) + F.coalesce(joined, F.lit(0)))
     times = F.col("times")
+    again = F.when(times > 1, log10_again_column(strength * F.pow(F.lit(10.0), "score"), times)).otherwise(0.0)
     copies = F.count_if(F.col("tokens") > 0)
     return (rows.join(scores, "word", "left").groupBy("id", "digest")
             .agg(copies.alias("copies"), F.sum("tokens").alias("tokens"),
                  add("known", times * (F.col("count") > 0).cast("int")).alias("known"),
                  add("base0", times * F.col("base")).alias("base_score"),
-                 add("score0", F.col("score")).alias("score"))
+                 add("score0", F.col("score") + math.log10(strength) + again).alias("score"))
             .select(F.col("id").alias("doc_id"), (F.col("tokens") / F.col("copies")).cast("long").alias("n_tokens"),
                     (F.col("known") / F.col("copies")).cast("long").alias("n_known"),
                     F.lit(n).cast("long").alias("train_tokens"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -211,6 +212,45 @@ def test_language_model(docs, texts, odd, empty):
     assert language_model.score_documents(empty, empty["doc_id"] > 0, language_model.vocabulary_file()).collect() == []
 
 
+def test_chances_of_all_texts_sum_to_one():
+    scores = {b"a": np.log10(0.5), b"b": np.log10(0.3), language_model.END: np.log10(0.2)}
+    for length in (1, 2, 4):
+        total = sum(10 ** language_model.log10_text(Counter(t), scores, 7.0) for t in itertools.product(scores, repeat=length))
+        assert total == pytest.approx(1)
+
+
+def test_repeats_are_drawn_from_the_text_or_anew(spark, monkeypatch):
+    # "x" is learned, "zq" is not.
+    rows = [(0, "x y y w"), (1, ""), (2, "x"), (3, "x x x"), (4, "zq"), (5, "zq zq zq")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    s = 5.0
+    monkeypatch.setattr(language_model, "fitted_strength", lambda *_: s)
+    found = {r["doc_id"]: 10 ** r["score"] for r in language_model.score_documents(
+        docs, docs["doc_id"] == 0, language_model.vocabulary_file()).collect()}
+    end = found[1]
+    for once, thrice in ((2, 3), (4, 5)):
+        word = found[once] * (s + 1) / (s * end)
+        assert found[thrice] == pytest.approx(
+            word * (s * word + 1) * (s * word + 2) * s * end / ((s + 1) * (s + 2) * (s + 3)), rel=1e-6)
+
+
+def test_strength_fits_the_training_documents(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(rng.sample("abcdefghijklmnopqrst", 6), k=rng.randint(0, 30))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    fit, seen = language_model.fitted_strength, []
+
+    def watched(uses, scores, first_uses):
+        seen.append((fit(uses, scores, first_uses), {bytes(r["word"]): r["score"] for r in scores.collect()}))
+        return seen[-1][0]
+
+    monkeypatch.setattr(language_model, "fitted_strength", watched)
+    language_model.score_documents(docs, docs["doc_id"] >= 0, language_model.vocabulary_file())
+    (strength, scores), = seen
+    total = lambda s: sum(language_model.log10_text(Counter(language_model.tokens(t)), scores, s) for t in texts)
+    assert total(strength) > max(total(strength * 1.1), total(strength / 1.1))
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(1)
     vectors = [rng.normal(size=12).astype(np.float32).tolist() for _ in range(300)]
