@@ -114,6 +114,11 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
         rows, "doc_id long, n_shingles long, digest binary, bits_a long, bits_b long, keys array<long>")
 
 
+def set_id(doc_id: str) -> Column:
+    """Tells sets apart even where one id is used for several texts."""
+    return F.xxhash64(doc_id, "digest")
+
+
 def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
     """Full sets of the documents whose ids are in ``wanted``, as bytes, and ``LONG_MINIMA`` two-bit minima."""
     draws = np.random.default_rng(17)
@@ -126,13 +131,16 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> Data
                 part = batch.slice(at, 512)
                 sets = [shingles(x.as_py()) for x in part.column(1)]
                 bits = [two_bit_minima(x, factor) for x in sets]
+                whole = [x.tobytes() for x in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([x.tobytes() for x in sets], pa.binary()),
-                     pa.array(bits, pa.list_(pa.int64()))], ["doc_id", "shingles", "bits"])
+                    [part.column(0), pa.array(map(xxhash.xxh3_128_digest, whole), pa.binary()),
+                     pa.array(whole, pa.binary()), pa.array(bits, pa.list_(pa.int64()))],
+                    ["doc_id", "digest", "shingles", "bits"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of(docs).alias("text"))
     return (texts.join(wanted, "doc_id", "left_semi")
-            .mapInArrow(rows, "doc_id long, shingles binary, bits array<long>"))
+            .mapInArrow(rows, "doc_id long, digest binary, shingles binary, bits array<long>")
+            .select("doc_id", set_id("doc_id").alias("set_id"), "shingles", "bits"))
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -209,21 +217,21 @@ def unlike_minima(a: str, b: str) -> Column:
 
 
 def common_shingles(sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rep``, its set size ``n`` and how many of its shingles another wanted document has too.
+    """``set_id``, the set's size ``n`` and how many of its shingles another wanted set has too.
 
     Two sets can't share more than the smaller of these numbers.
     """
     shingle = F.substring("shingles", F.col("at") * 8 + 1, F.lit(8))
     places = F.explode(F.sequence(F.lit(0), (F.length("shingles") / 8).cast("int") - 1))
-    rows = (sets.join(wanted, "doc_id", "left_semi").select("doc_id", "shingles", places.alias("at"))
-            .select("doc_id", shingle.alias("shingle")))
-    # The documents of a shingle are counted by the smallest and largest one alone.
-    alone = (rows.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-             .where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("alone")))
-    sizes = sets.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(
+    rows = (sets.join(wanted, "set_id", "left_semi").select("set_id", "shingles", places.alias("at"))
+            .select("set_id", shingle.alias("shingle")))
+    # The sets of a shingle are counted by the smallest and largest id alone.
+    alone = (rows.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
+             .where("set_id = last").groupBy("set_id").agg(F.count("*").alias("alone")))
+    sizes = sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(
         F.max(F.length("shingles") / 8).alias("n"), F.first("bits").alias("bits"))
-    return sizes.join(alone, "doc_id", "left").select(
-        F.col("doc_id").alias("rep"), "n", "bits", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
+    return sizes.join(alone, "set_id", "left").select(
+        "set_id", "n", "bits", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -238,10 +246,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     sketches, _ = cut_lineage(sketch(docs, shingle_words))
     classes, _ = cut_lineage(
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
-        .agg(F.min("doc_id").alias("rep"), *(F.first(c).alias(c) for c in ("bits_a", "bits_b", "keys"))))
+        .agg(F.min("doc_id").alias("rep"), *(F.first(c).alias(c) for c in ("bits_a", "bits_b", "keys")))
+        .withColumn("set_id", set_id("rep")))
     members = (sketches.where("n_shingles > 0").join(classes.select("digest", "rep"), "digest")
                .where("doc_id <> rep").select(F.col("doc_id").alias("a"), F.col("rep").alias("b")))
-    placed = classes.select(F.explode("keys").alias("key"), F.struct("rep", "bits_a", "bits_b").alias("at"))
+    placed = classes.select(F.explode("keys").alias("key"), F.struct("rep", "set_id", "bits_a", "bits_b").alias("at"))
     crowded = placed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     met, _ = cut_lineage(placed.join(crowded, "key"))
     crowds = met.groupBy("at.rep").agg(F.sum("size").alias("crowd"))
@@ -256,9 +265,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
             met = buckets.join(hubs, "key").select("at", "component", F.col("hub.at").alias("other"),
                                                    F.col("hub.component").alias("its"))
         else:
-            common = common_shingles(sets, buckets.select(F.col("at.rep").alias("doc_id")).distinct())
+            common = common_shingles(sets, buckets.select("at.set_id").distinct())
             keys = buckets.groupBy("at").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-            left, _ = cut_lineage(buckets.join(keys, "at").join(common, F.col("at.rep") == F.col("rep")))
+            left, _ = cut_lineage(buckets.join(keys, "at").join(common, F.col("at.set_id") == F.col("set_id")))
             right = left.select("key", F.col("at").alias("other"), F.col("component").alias("its"), F.col("n").alias("its_n"),
                                 F.col("common").alias("its_common"), F.col("bits").alias("its_bits"), F.col("keys").alias("its_keys"))
             most = F.least("common", "its_common")

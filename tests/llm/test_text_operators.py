@@ -87,6 +87,13 @@ def test_near_duplicates(docs, texts, odd, empty):
     assert near_duplicates.near_duplicates(empty).collect() == []
 
 
+def test_near_duplicates_of_an_id_with_several_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "HUB_ROUNDS", 0)
+    first, other = " ".join(invented(4, 5)), " ".join(invented(30, 6))
+    docs = spark.createDataFrame([(1, first), (2, other), (2, first + " end")], "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {1}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in near_duplicates.connected_components(edges).collect()}
