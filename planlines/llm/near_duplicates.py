@@ -13,6 +13,7 @@ shingles already rule a link out, so no link between components is missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,18 +27,35 @@ from planlines.sources.tables import cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# 32 bands of 4 minima miss a pair of similarity 0.8 once in twenty million.
+# At least 32 bands of 4 minima, which miss a pair of similarity 0.8 once in twenty million.
 BANDS, ROWS = 32, 4
-# Of 128 one-bit minima, a pair of similarity 0.8 has 13 unlike on average, and over 32 once
-# in a million.
-MOST_UNLIKE_BITS = 32
-# The last round has two bits each of 512 minima: 77 unlike on average, and over 116 once in a million.
-LONG_MINIMA, MOST_UNLIKE_LONG = 512, 116
+# One bit each of the first 128 minima sifts candidates; the last round has two bits each of 512.
+SHORT_MINIMA, LONG_MINIMA = 128, 512
+# How often a pair that is just similar enough may be missed by the bands, and by either sieve.
+MISSED_BY_BANDS, MISSED_BY_BITS = 5e-8, 5e-7
 HUB_ROUNDS = 1
 SALTS = 32
 CACHED_WORDS = 500_000
 
 
+def bands_for(similarity: float) -> int:
+    """How many bands bring nearly every pair of this similarity together."""
+    if not 0 < similarity <= 1:
+        raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")
+    apart = 1 - similarity ** ROWS
+    return max(BANDS, math.ceil(math.log(MISSED_BY_BANDS) / math.log(apart))) if apart else BANDS
+
+
+def most_unlike(minima: int, bits: int, similarity: float) -> int:
+    """How many of a pair's minima may differ in their first ``bits`` bits."""
+    unlike, beyond = (1 - similarity) * (1 - 0.5 ** bits), 0.0
+    for n in range(minima, 0, -1):
+        beyond += math.comb(minima, n) * unlike ** n * (1 - unlike) ** (minima - n)
+        if beyond > MISSED_BY_BITS:
+            return n
+    return 0
+
+
 class Shingler:
     """Sets of word shingles as sorted 64-bit digests."""
 
@@ -81,11 +99,11 @@ def two_bit_minima(shingles: np.ndarray, factor: np.ndarray) -> np.ndarray:
     return np.packbits(planes.astype(np.uint8)).view(np.int64)
 
 
-def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
+def sketch(docs: DataFrame, shingle_words: int, bands: int) -> DataFrame:
     """Set size, set digest, band keys and one-bit minima of each document."""
     draws = np.random.default_rng(5)
-    factor = draws.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
-    shift = draws.integers(0, 1 << 63, BANDS * ROWS, np.uint64)
+    factor = draws.integers(0, 1 << 63, bands * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+    shift = draws.integers(0, 1 << 63, bands * ROWS, np.uint64)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(shingle_words)
@@ -101,9 +119,9 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
                     continue
                 least = minima(found, factor, shift)
                 top = (least >> np.uint64(24)).astype(np.uint64)
-                bits.append(np.packbits((top & np.uint64(1)).astype(np.uint8)).view(np.int64))
+                bits.append(np.packbits((top[:SHORT_MINIMA] & np.uint64(1)).astype(np.uint8)).view(np.int64))
                 keys.append([xxhash.xxh3_64_intdigest(x.tobytes(), band) - (1 << 63)
-                             for band, x in enumerate(top.reshape(BANDS, ROWS))])
+                             for band, x in enumerate(top.reshape(bands, ROWS))])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array([int(b[0]) for b in bits], pa.int64()), pa.array([int(b[1]) for b in bits], pa.int64()),
@@ -204,9 +222,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def _alike(a: str, b: str) -> Column:
+def _alike(a: str, b: str, most: int) -> Column:
     unlike = sum(F.bit_count(F.col(f"{a}.bits_{x}").bitwiseXOR(F.col(f"{b}.bits_{x}"))) for x in "ab")
-    return unlike <= MOST_UNLIKE_BITS
+    return unlike <= most
 
 
 def unlike_minima(a: str, b: str) -> Column:
@@ -243,7 +261,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     different set gives a row.  Rows without an id are always kept and have
     no component.
     """
-    sketches, _ = cut_lineage(sketch(docs, shingle_words))
+    short, long = most_unlike(SHORT_MINIMA, 1, similarity), most_unlike(LONG_MINIMA, 2, similarity)
+    sketches, _ = cut_lineage(sketch(docs, shingle_words, bands_for(similarity)))
     classes, _ = cut_lineage(
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
         .agg(F.min("doc_id").alias("rep"), *(F.first(c).alias(c) for c in ("bits_a", "bits_b", "keys")))
@@ -272,11 +291,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                                 F.col("common").alias("its_common"), F.col("bits").alias("its_bits"), F.col("keys").alias("its_keys"))
             most = F.least("common", "its_common")
             met = left.join(right, "key").where(
-                (F.col("component") < F.col("its")) & _alike("at", "other") & (unlike_minima("bits", "its_bits") <= MOST_UNLIKE_LONG)
+                (F.col("component") < F.col("its")) & _alike("at", "other", short) & (unlike_minima("bits", "its_bits") <= long)
                 & (most * 100 >= (F.col("n") + F.col("its_n") - most) * round(similarity * 100))
                 # A pair that shares several buckets is made in the first of them alone.
                 & (F.get(F.array_intersect("keys", "its_keys"), F.lit(0)) == F.col("key")))
-        pairs = (met.where((F.col("component") != F.col("its")) & _alike("at", "other"))
+        pairs = (met.where((F.col("component") != F.col("its")) & _alike("at", "other", short))
                  .select(F.least("at.rep", "other.rep").alias("a"), F.greatest("at.rep", "other.rep").alias("b"))
                  .distinct())
         if tested is not None:

@@ -94,6 +94,18 @@ def test_near_duplicates_of_an_id_with_several_texts(spark, monkeypatch):
     assert {r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {1}
 
 
+def test_near_duplicates_of_lower_similarity(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "HUB_ROUNDS", 0)
+    rows = []
+    for i in range(20):
+        own = [f"w{i}x{k}" for k in range(300)]
+        # 14 changes in 296 shingles of five words leave a similarity of 226 / 366.
+        rows += [(2 * i, " ".join(own)), (2 * i + 1, " ".join("changed" if k % 20 == 10 and k < 280 else w for k, w in enumerate(own)))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), similarity=0.6).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(40)}
+    assert near_duplicates.bands_for(0.8) == 32 and near_duplicates.most_unlike(128, 1, 0.8) == 32
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in near_duplicates.connected_components(edges).collect()}
