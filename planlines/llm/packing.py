@@ -28,6 +28,10 @@ WINDOW = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 CACHED_WORDS = 1_000_000
+WORDS_TOGETHER = 100
+MARKS = ".,;:!?"
+# Letters below this one stay whole in lower case.
+LATIN_END = "\u0130"
 # What tells the runs of documents apart that one task reads in a row.
 RUN = ["file", "block", "part"]
 
@@ -52,18 +56,56 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.ends_word[number] = token.endswith("</w>")
+
+    def learn_one_by_one(self, words: list[str]) -> None:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self.known.update((w.encode("utf-8"), pack_ids(x.ids)) for w, x in zip(words, found))
+
+    def learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters together, which takes half the time."""
+        lines = [words[at:at + WORDS_TOGETHER] for at in range(0, len(words), WORDS_TOGETHER)]
+        found = self.tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)
+        for line, encoding in zip(lines, found):
+            ids = np.array(encoding.ids, "<u4")
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+            if len(ends) != len(line):
+                # Some letters come apart in lower case, and their words end more than once.
+                self.learn_one_by_one(line)
+                continue
+            packed, ends = ids.tobytes(), ends.tolist()
+            self.known.update((w.encode("utf-8"), packed[start:end]) for w, start, end in zip(line, [0, *ends], ends))
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode new words; a mark after a Latin letter is a token of its own."""
+        letters, marked, others = set(), [], []
+        for word in words:
+            text = word.decode("utf-8")
+            if text.isalpha():
+                letters.add(text)
+            elif text[-1] in MARKS and text[:-1].isalpha() and text[-2] < LATIN_END:
+                marked.append(word)
+                if word[:-1] not in self.known:
+                    letters.add(text[:-1])
+            else:
+                others.append(text)
+        self.learn_one_by_one([*others, *MARKS] if marked else others)
+        self.learn_letters(list(letters))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
 
     def __call__(self, text: str) -> bytes:
         words = text.encode("utf-8").split()
-        new = list(set(words).difference(self.known))
-        if new:
+        found = list(map(self.known.get, words))
+        if None in found:
+            new = {w for w, ids in zip(words, found) if ids is None}
             if len(self.known) + len(new) > CACHED_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in new],
-                                                     add_special_tokens=False)
-            self.known.update((w, pack_ids(x.ids)) for w, x in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+                new = set(words)
+            self.learn(new)
+            found = [self.known[w] if ids is None else ids for w, ids in zip(words, found)]
+        return b"".join(found)
 
 
 @functools.cache
