@@ -45,12 +45,15 @@ def _is_open_end(end: Column) -> Column:
     return end.isNull() | (end == F.lit(OPEN_END_SENTINEL).cast("timestamp_ntz"))
 
 
+def in_force(on: str) -> Column:
+    """Whether a row has begun by ``on`` and its end is open or not before ``on``."""
+    day, end = F.lit(on).cast("timestamp_ntz"), F.col("effective_to")
+    return (F.col("effective_from") <= day) & (_is_open_end(end) | (end >= day))
+
+
 def provisions_in_force(facts: DataFrame, on: str = DEFAULT_IN_FORCE_DATE) -> DataFrame:
-    """Active versions with ``effective_from <= on`` whose end is open or not before ``on``."""
-    day = F.lit(on).cast("timestamp_ntz")
-    end = F.col("effective_to")
-    return (facts.where(is_active("status") & (F.col("effective_from") <= day)
-                        & (_is_open_end(end) | (end >= day)))
+    """Active versions that are in force at ``on``."""
+    return (facts.where(is_active("status") & in_force(on))
             .select("record_id", "product_id", "provision_id", "service_id",
                     "effective_from", "effective_to"))
 
