@@ -22,7 +22,8 @@ service paths are broadcast only when their measured size is under a bound.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ from planlines.sources.schemas import (DISPLAY_NAMES, FINAL_COLUMNS, GROUP_KEYS,
                                        RUN_LOG, STAGING_CODE_COLUMNS, STAGING_COLUMNS,
                                        STAGING_SCHEMA)
 from planlines.session import max_broadcast_bytes, scratch_path, spread_input
+from planlines.sources.catalog import CatalogTables
 from planlines.sources.tables import (PendingTables, Sources, cut_lineage, ensure_table,
                                       load_sources, new_version, project_report, read_table,
                                       replace_table, write_clustered)
@@ -114,7 +116,8 @@ def decode_facts(facts: DataFrame, dims: Dimensions, renderer: Renderer | None =
 
     Keeps all fact columns, so the keyed staging table can reuse it; no row
     is removed except by the inner product joins.  ``renderer`` replaces the
-    default wording (see :func:`planlines.functions.text.render_option_text`).
+    default wording (see :func:`planlines.functions.text.render_option_text`)
+    and sees every label as it is stored; the report's own are trimmed after it.
     """
     active = facts.where(is_active("status"))
     if not active.isStreaming:
@@ -123,11 +126,14 @@ def decode_facts(facts: DataFrame, dims: Dimensions, renderer: Renderer | None =
     with_paths = (attach_path(with_products, dims.service_names, "service_id",
                               "_path_service_id")
                   .withColumn("service_name", trim_label(F.col("name_path"))).drop("name_path"))
-    decoded = lookup_active(with_paths, dims.lookups, PROVISION_CODE_LOOKUPS)
+    stored = [replace(lookup, trim_label=False) for lookup in PROVISION_CODE_LOOKUPS]
+    decoded = lookup_active(with_paths, dims.lookups, stored)
     decoded = lookup_composite(decoded, dims.lookups, PROVISION_TEXT_LOOKUPS)
     decoded = lookup_active(decoded, dims.lookups, RELATIONSHIP_LOOKUPS)
     return (decoded.withColumn("value_string", decimal_to_text(F.col("value")))
-            .withColumn("option_text", render_option_text(renderer=renderer)))
+            .withColumn("option_text", render_option_text(renderer=renderer))
+            .withColumns({lookup.label: trim_label(F.col(lookup.label))
+                          for lookup in PROVISION_CODE_LOOKUPS if lookup.trim_label}))
 
 
 def decoded_lines(facts: DataFrame, dims: Dimensions, renderer: Renderer | None = None
@@ -189,6 +195,25 @@ SETTINGS_SCHEMA = ("mode string, separator string, product_id bigint, provision_
                    "service_id bigint, product_type string")
 
 
+def write_stages(lines: DataFrame, tables: PendingTables | CatalogTables, mode: str = SENTINEL,
+                 separator: str = "", done: Callable[[str], None] = lambda step: None) -> DataFrame:
+    """Write the three report tables in turn, each from the one before; returns final options."""
+    written_lines = tables.write(lines, "provision_lines")
+    done("lines")
+    written_groups = tables.write(option_groups(written_lines, separator), "option_groups")
+    done("groups")
+    return tables.write(final_options(written_lines, written_groups, mode), "final_options")
+
+
+@dataclass
+class ReportRun:
+    """What one run of the report wrote: final options, its id in the run log, and rows by table."""
+
+    final: DataFrame
+    run_id: int
+    rows: dict[str, int]
+
+
 def provision_report(sources: Sources, target: str | None = None,
                      product_id: int | None = None, provision_type: str | None = None,
                      service_id: int | None = None, product_type: str | None = None,
@@ -206,23 +231,25 @@ def provision_report(sources: Sources, target: str | None = None,
                          service_id, product_type)
     if target is None:
         return report_from_lines(lines, mode, separator)
+    filters = (product_id, provision_type, service_id, product_type)
+    return run_report(sources, lines, target, mode, separator, filters).final
+
+
+def run_report(sources: Sources, lines: DataFrame, target: str, mode: str = SENTINEL, separator: str = "",
+               filters: tuple = (None, None, None, None)) -> ReportRun:
+    """Write the report tables of ``lines`` under ``target``, with the run's log and its settings."""
     spark = lines.sparkSession
     report_from_lines(lines, mode, separator).schema  # analyse the whole plan before writing
     run_id = int(datetime.now(UTC).timestamp() * 1_000_000)
     tables = PendingTables(spark, target)
     _record_step(spark, target, run_id, "start")
-    written_lines = tables.write(lines, "provision_lines")
-    _record_step(spark, target, run_id, "lines")
-    written_groups = tables.write(option_groups(written_lines, separator), "option_groups")
-    _record_step(spark, target, run_id, "groups")
-    final = tables.write(final_options(written_lines, written_groups, mode), "final_options")
+    final = write_stages(lines, tables, mode, separator, lambda step: _record_step(spark, target, run_id, step))
     # Lets a later refresh tell new fact rows from ones already in the report.
     tables.write(sources.provision_history.select("record_id"), "loaded_records")
-    settings = (mode, separator, product_id, provision_type, service_id, product_type)
-    tables.write(spark.createDataFrame([settings], SETTINGS_SCHEMA), SETTINGS)
+    tables.write(spark.createDataFrame([(mode, separator, *filters)], SETTINGS_SCHEMA), SETTINGS)
     tables.commit()
     _record_step(spark, target, run_id, "final")
-    return final
+    return ReportRun(final, run_id, tables.rows)
 
 
 def read_report(spark: SparkSession, target: str) -> dict[str, DataFrame]:
@@ -467,8 +494,10 @@ LEFT JOIN code_lookup c ON c.domain = 'product_category' AND c.code = t.category
 WHERE {_active('t.status')}
 """
 
-# Every decoded fact row with its record id, labels and codes; no deduplication.
-DECODED_FACTS_SQL = f"""
+
+def decoded_facts_sql(option_text: str) -> str:
+    """Every decoded fact row with its record id, labels and codes; no deduplication."""
+    return f"""
 SELECT f.*, tt.label AS template_type, pt.product_type,
   trim(sp.name_path, ' ') AS service_name, trim(nw.label, ' ') AS network_name,
   trim(pv.label, ' ') AS provision_type, q.label AS qualifier, lt.label AS line_type,
@@ -476,7 +505,7 @@ SELECT f.*, tt.label AS template_type, pt.product_type,
   CAST(f.value AS VARCHAR) AS value_string, vt.label AS value_text,
   ap.label AS applies_to, dp.label AS depends_on, sl.label AS standardization_level,
   vty.label AS value_type, pty.label AS period_type, pu.label AS period_unit,
-  ptx.label AS period_text, {OPTION_TEXT_SQL} AS option_text
+  ptx.label AS period_text, {option_text} AS option_text
 FROM provision_history f
 JOIN product p ON p.product_id = f.product_id
 JOIN product_history ph ON ph.product_id = f.product_id AND {_active('ph.status')}
@@ -504,24 +533,28 @@ LEFT JOIN text_lookup ptx ON ptx.kind = 'period' AND ptx.set_id = f.period_text_
 WHERE {_active('f.status')}
 """
 
-PROVISION_LINES_SQL = f"""
-SELECT DISTINCT {', '.join(LINE_COLUMNS)} FROM ({DECODED_FACTS_SQL}) d
-"""
+
+def provision_lines_sql(decoded_sql: str) -> str:
+    return f"SELECT DISTINCT {', '.join(LINE_COLUMNS)} FROM ({decoded_sql}) d"
+
+
+DECODED_FACTS_SQL = decoded_facts_sql(OPTION_TEXT_SQL)
+PROVISION_LINES_SQL = provision_lines_sql(DECODED_FACTS_SQL)
 
 _KEYS = ", ".join(GROUP_KEYS)
 
 
-def option_groups_sql(lines_sql: str) -> str:
+def option_groups_sql(lines_sql: str, sep: str = "") -> str:
     return f"""
 SELECT {_KEYS},
-  coalesce(string_agg(coalesce(option_text, ''), ''
+  coalesce(string_agg(coalesce(option_text, ''), '{sep}'
     ORDER BY applies_to_order ASC NULLS FIRST, coalesce(option_text, '') ASC), '') AS options
 FROM ({lines_sql}) l
 GROUP BY {_KEYS}
 """
 
 
-def final_options_sql(lines_sql: str, mode: str = SENTINEL) -> str:
+def final_options_sql(lines_sql: str, mode: str = SENTINEL, sep: str = "") -> str:
     end = ("coalesce(l.effective_to, TIMESTAMP '1900-01-01') = "
            "coalesce(g.effective_to, TIMESTAMP '1900-01-01')" if mode == SENTINEL
            else "l.effective_to IS NOT DISTINCT FROM g.effective_to")
@@ -529,7 +562,7 @@ def final_options_sql(lines_sql: str, mode: str = SENTINEL) -> str:
     return f"""
 WITH lines AS ({lines_sql})
 SELECT {cols}
-FROM lines l JOIN ({option_groups_sql('SELECT * FROM lines')}) g
+FROM lines l JOIN ({option_groups_sql('SELECT * FROM lines', sep)}) g
   ON l.product_id = g.product_id AND l.applies_to_id = g.applies_to_id
  AND l.provision_type = g.provision_type AND l.effective_from = g.effective_from AND {end}
 """

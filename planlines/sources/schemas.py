@@ -97,15 +97,15 @@ STAGING_CODE_COLUMNS = [
 ]
 STAGING_COLUMNS = ["record_id"] + LINE_COLUMNS + ["value", "options"] + STAGING_CODE_COLUMNS
 
-# The staging table as declared, created before its first rows arrive.
-_STAGING_TYPES = {
+# Types of the report's columns that aren't text, as the staging table declares them.
+COLUMN_TYPES = {
     **dict.fromkeys(["period_number", "period_min", "period_max"], "smallint"),
     **dict.fromkeys(["value", "value_min", "value_max"], "decimal(11,2)"),
     **dict.fromkeys(["effective_from", "effective_to"], "timestamp_ntz"),
     **dict.fromkeys([c for c in STAGING_COLUMNS if c.endswith(("_id", "_order", "_code"))], "bigint"),
     "value_increment": "decimal(14,2)", "period_increment": "decimal(5,2)",
 }
-STAGING_SCHEMA = ", ".join(f"{c} {_STAGING_TYPES.get(c, 'string')}" for c in STAGING_COLUMNS)
+STAGING_SCHEMA = ", ".join(f"{c} {COLUMN_TYPES.get(c, 'string')}" for c in STAGING_COLUMNS)
 
 # Staging rules: required columns and text length limits (characters).
 STAGING_NOT_NULL = ["record_id", "product_id", "provision_id", "service_id", "status",

@@ -125,13 +125,15 @@ class PendingTables:
     def __init__(self, spark: SparkSession, target: str):
         self.spark, self.target = spark, target
         self.written: dict[str, tuple[int, str]] = {}
+        self.rows: dict[str, int] = {}
 
     def write(self, df: DataFrame, table: str, mode: str = REPLACE) -> DataFrame:
-        """Write a version without showing it; returns the rows just written."""
-        version = new_version()
+        """Write a version without showing it; returns the rows just written, which it also counts."""
+        version, counted = new_version(), Observation()
         path = _version_path(self.target, table, version)
-        df.write.mode("errorifexists").parquet(path)
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         self.written[table] = (version, mode)
+        self.rows[table] = counted.get["rows"]
         return self.spark.read.parquet(path)
 
     def commit(self) -> None:

@@ -252,10 +252,11 @@ def test_custom_renderer_and_separator(spark):
         return F.concat_ws("=", c["provision_type"], c["value"].cast("string"))
 
     lines = report.provision_lines(src, renderer=terse)
-    # The renderer sees labels as decoded: the provision type is already trimmed.
-    assert sorted(r["option_text"] for r in lines.collect()) == ["Copay=20.00", "Copay=30.00"]
+    # The renderer sees labels as they are stored; the report's own column is trimmed.
+    assert sorted(r["option_text"] for r in lines.collect()) == [" Copay =20.00", " Copay =30.00"]
+    assert {r["provision_type"] for r in lines.collect()} == {"Copay"}
     (group,) = report.option_groups(lines, sep=" | ").collect()
-    assert group["options"] == "Copay=20.00 | Copay=30.00"
+    assert group["options"] == " Copay =20.00 |  Copay =30.00"
 
 
 def test_attach_path_keeps_rows_and_multiplies_on_ties(spark):
