@@ -24,6 +24,10 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, bool):
         return int(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
