@@ -34,7 +34,7 @@ SHORT_MINIMA, LONG_MINIMA = 128, 512
 # How often a pair that is just similar enough may be missed by the bands, and by either sieve.
 MISSED_BY_BANDS, MISSED_BY_BITS = 5e-8, 5e-7
 HUB_ROUNDS = 1
-SALTS = 32
+PARTNERS = 64
 CACHED_WORDS = 500_000
 
 
@@ -164,11 +164,13 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> Data
 def confirmed_links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough.
 
-    The set of ``b`` travels to that of ``a``.  A hub with many partners is
-    copied to several tasks, each with a share of the partners.
+    The set of ``b`` travels to that of ``a``.  A hub is copied once for every
+    ``PARTNERS`` of its partners, so that several tasks share the work.
     """
     percent = round(similarity * 100)
-    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int"))
+    salts = F.ceil(F.count("*") / PARTNERS).alias("salts")
+    salted = (pairs.join(pairs.groupBy("a").agg(salts), "a")
+              .select("a", "b", F.pmod(F.xxhash64("b"), F.col("salts")).cast("int").alias("salt")))
     hubs = salted.select("a", "salt").distinct().select("a", "salt", F.col("a").alias("member"), F.lit(0).alias("turn"))
     members = salted.select("a", "salt", F.col("b").alias("member"), F.lit(1).alias("turn"))
     rows = (hubs.unionByName(members).join(sets.withColumnRenamed("doc_id", "member"), "member")
@@ -234,22 +236,39 @@ def unlike_minima(a: str, b: str) -> Column:
     return sum(F.bit_count(x.bitwiseOR(y)) for x, y in zip(differ[:half], differ[half:]))
 
 
-def common_shingles(sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_id``, the set's size ``n`` and how many of its shingles another wanted set has too.
+def rare_shingles(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
+    """Each wanted set's first shingles, from rare to common, with the size ``n`` and place ``at`` in that order.
 
-    Two sets can't share more than the smaller of these numbers.
+    Two similar sets share one of these.  Shingles that no other wanted set has
+    come first but are left out, as nothing can meet there; so the copies of a
+    text that differ enough from it meet where they share their changes, not
+    where they all agree with it.
     """
-    shingle = F.substring("shingles", F.col("at") * 8 + 1, F.lit(8))
+    mine = sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
     places = F.explode(F.sequence(F.lit(0), (F.length("shingles") / 8).cast("int") - 1))
-    rows = (sets.join(wanted, "set_id", "left_semi").select("set_id", "shingles", places.alias("at"))
-            .select("set_id", shingle.alias("shingle")))
-    # The sets of a shingle are counted by the smallest and largest id alone.
-    alone = (rows.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
-             .where("set_id = last").groupBy("set_id").agg(F.count("*").alias("alone")))
-    sizes = sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(
-        F.max(F.length("shingles") / 8).alias("n"), F.first("bits").alias("bits"))
-    return sizes.join(alone, "set_id", "left").select(
-        "set_id", "n", "bits", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
+    rows = (mine.select("set_id", "shingles", places.alias("place"))
+            .select("set_id", F.substring("shingles", F.col("place") * 8 + 1, F.lit(8)).alias("shingle")))
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    in_order = (rows.join(shared, "shingle").groupBy("set_id")
+                .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("order")))
+    n = (F.length("shingles") / 8).cast("int")
+    alone = F.col("n") - F.size("order")
+    first = F.greatest(F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1 - alone, F.lit(0))
+    return (mine.select("set_id", n.alias("n"), "bits").join(in_order, "set_id")
+            .select("set_id", "n", "bits", alone.alias("alone"), F.posexplode(F.slice("order", F.lit(1), first)))
+            .select("set_id", "n", "bits", (F.col("alone") + F.col("pos")).alias("at"), F.col("col.shingle").alias("shingle")))
+
+
+def pairs_by_rare_shingle(members: DataFrame, rare: DataFrame, percent: int, most: int) -> DataFrame:
+    """Pairs of members in different components that their rare shingles and minima don't rule out."""
+    needed = lambda sizes: F.ceil(sizes * percent / (100 + percent))
+    rows = members.join(rare, "set_id").select("rep", "component", "n", "bits", "at", "shingle")
+    a, b = rows.where(F.col("n") - F.col("at") >= needed(F.col("n") * 2)).alias("a"), rows.alias("b")
+    size = F.struct("a.n", "a.rep") < F.struct("b.n", "b.rep")
+    left = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & size
+                   & (left >= needed(F.col("a.n") + F.col("b.n"))) & (unlike_minima("a.bits", "b.bits") <= most))
+            .select(F.least("a.rep", "b.rep").alias("a"), F.greatest("a.rep", "b.rep").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -261,6 +280,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     different set gives a row.  Rows without an id are always kept and have
     no component.
     """
+    percent = round(similarity * 100)
     short, long = most_unlike(SHORT_MINIMA, 1, similarity), most_unlike(LONG_MINIMA, 2, similarity)
     sketches, _ = cut_lineage(sketch(docs, shingle_words, bands_for(similarity)))
     classes, _ = cut_lineage(
@@ -283,21 +303,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
             hubs = buckets.groupBy("key").agg(F.min_by(F.struct("at", "component"), order).alias("hub"))
             met = buckets.join(hubs, "key").select("at", "component", F.col("hub.at").alias("other"),
                                                    F.col("hub.component").alias("its"))
+            pairs = (met.where((F.col("component") != F.col("its")) & _alike("at", "other", short))
+                     .select(F.least("at.rep", "other.rep").alias("a"), F.greatest("at.rep", "other.rep").alias("b"))
+                     .distinct())
         else:
-            common = common_shingles(sets, buckets.select("at.set_id").distinct())
-            keys = buckets.groupBy("at").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-            left, _ = cut_lineage(buckets.join(keys, "at").join(common, F.col("at.set_id") == F.col("set_id")))
-            right = left.select("key", F.col("at").alias("other"), F.col("component").alias("its"), F.col("n").alias("its_n"),
-                                F.col("common").alias("its_common"), F.col("bits").alias("its_bits"), F.col("keys").alias("its_keys"))
-            most = F.least("common", "its_common")
-            met = left.join(right, "key").where(
-                (F.col("component") < F.col("its")) & _alike("at", "other", short) & (unlike_minima("bits", "its_bits") <= long)
-                & (most * 100 >= (F.col("n") + F.col("its_n") - most) * round(similarity * 100))
-                # A pair that shares several buckets is made in the first of them alone.
-                & (F.get(F.array_intersect("keys", "its_keys"), F.lit(0)) == F.col("key")))
-        pairs = (met.where((F.col("component") != F.col("its")) & _alike("at", "other", short))
-                 .select(F.least("at.rep", "other.rep").alias("a"), F.greatest("at.rep", "other.rep").alias("b"))
-                 .distinct())
+            left, _ = cut_lineage(buckets.select("at.set_id", "at.rep", "component").distinct())
+            rare, _ = cut_lineage(rare_shingles(sets, left.select("set_id").distinct(), percent))
+            pairs = pairs_by_rare_shingle(left, rare, percent, long)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs, found = cut_lineage(pairs, F.count("*").alias("n"))
