@@ -97,15 +97,20 @@ def unlike_bits(a: str, b: str) -> Column:
     return sum(F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) for bits in ("bits_a", "bits_b"))
 
 
+def may_match(a: str, b: str) -> Column:
+    """Whether the sizes and bitmaps of two lines allow a match."""
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    both = size_a + size_b
+    return ((F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * PERCENT)
+            & (unlike_bits(a, b) <= both - 2 * shared_words_needed(both)))
+
+
 def pairs_with_earliest(classes: DataFrame) -> DataFrame:
-    """Each line with the earliest of its size that has one of its rarest words."""
-    line = F.struct("place", "bits_a", "bits_b").alias("line")
-    rows = classes.select("size", line, F.explode(F.slice("rarest", 1, FIRST_WORDS)).alias("word"))
-    earliest = rows.groupBy("word", "size").agg(F.min("line").alias("first"))
-    both = F.col("size") * 2
-    return (rows.join(earliest, ["word", "size"])
-            .where((F.col("first.place") < F.col("line.place"))
-                   & (unlike_bits("line", "first") <= both - 2 * shared_words_needed(both)))
+    """Each line with the earliest that has one of its rarest words."""
+    line = F.struct("place", "size", "bits_a", "bits_b").alias("line")
+    rows = classes.select(line, F.explode(F.slice("rarest", 1, FIRST_WORDS)).alias("word"))
+    earliest = rows.groupBy("word").agg(F.min("line").alias("first"))
+    return (rows.join(earliest, "word").where((F.col("first.place") < F.col("line.place")) & may_match("line", "first"))
             .select(F.col("line.place").alias("later"), F.col("first.place").alias("earlier")).distinct())
 
 
