@@ -1,9 +1,9 @@
 """Decoding codes to labels.
 
 Code tables are tiny compared with the fact, so they are broadcast, but only
-after their size has been checked: a lookup is broadcast when its row count is
-at most ``max_broadcast_rows``; larger ones fall back to a shuffled join that
-AQE may still convert at run time.  Product and service dimensions grow with
+after their size has been measured: all lookups of a table are slices of it, so
+the bytes of the whole table bound them.  Larger ones fall back to a shuffled
+join that AQE may still convert at run time.  Product and service dimensions grow with
 the data and are never hinted.
 
 Every lookup filters the dimension to active rows *before* the join (the test
@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlines.functions.status import is_active, is_active_trimmed
+from planlines.session import max_broadcast_bytes
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# What a row takes in memory besides its text.
+ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -72,28 +74,30 @@ PROVISION_TEXT_LOOKUPS = [
 ]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int, known_rows: int | None = None) -> DataFrame:
-    """Hint a broadcast only when the side is proven to have at most ``max_rows`` rows."""
-    rows = df.count() if known_rows is None else known_rows
-    return F.broadcast(df) if rows <= max_rows else df
+def table_bytes(df: DataFrame) -> int:
+    """Roughly what a lookup table takes in memory: its texts and a fixed size for each row."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    return df.agg(F.coalesce(F.sum(sum(texts, F.lit(ROW_BYTES))), F.lit(0))).first()[0]
+
+
+def bounded_broadcast(df: DataFrame, size: int, max_bytes: int) -> DataFrame:
+    """Hint a broadcast only for a side of at most ``max_bytes``; ``size`` bounds it."""
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 class Lookups:
-    """Active label slices of the code tables, each checked for size once."""
+    """Active label slices of the code tables, each table measured once."""
 
-    def __init__(self, code_lookup: DataFrame, text_lookup: DataFrame,
-                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
+    def __init__(self, code_lookup: DataFrame, text_lookup: DataFrame, max_bytes: int | None = None):
         self.code_lookup = code_lookup
         self.text_lookup = text_lookup
-        self.max_rows = max_broadcast_rows
-        # A slice is never larger than its whole table, so one count per table
-        # bounds every slice taken from it.
-        self._code_rows = code_lookup.count()
-        self._text_rows = text_lookup.count()
+        self.max_bytes = max_broadcast_bytes(code_lookup.sparkSession) if max_bytes is None else max_bytes
+        self._code_bytes = table_bytes(code_lookup)
+        self._text_bytes = table_bytes(text_lookup)
 
     def broadcast_codes(self, slice_df: DataFrame) -> DataFrame:
-        """Hint a slice of the code table for broadcast; the table row count bounds it."""
-        return bounded_broadcast(slice_df, self.max_rows, self._code_rows)
+        """Hint a slice of the code table for broadcast; the table's size bounds it."""
+        return bounded_broadcast(slice_df, self._code_bytes, self.max_bytes)
 
     def active_labels(self, domain: str, trimmed_status: bool = False) -> DataFrame:
         active = is_active_trimmed("status") if trimmed_status else is_active("status")
@@ -113,7 +117,7 @@ class Lookups:
             labels.select(F.col("set_id").alias(f"_{lookup.label}_set"),
                           F.col("value_id").alias(f"_{lookup.label}_value"),
                           F.col("label").alias(lookup.label)),
-            self.max_rows, self._text_rows)
+            self._text_bytes, self.max_bytes)
 
 
 def lookup_active(df: DataFrame, lookups: Lookups, specs: list[CodeLookup]) -> DataFrame:
@@ -145,11 +149,10 @@ def product_type_labels(product_type: DataFrame, lookups: Lookups) -> DataFrame:
     return chain.select("_type_code", "product_type")
 
 
-def lookup_chain(products: DataFrame, product_type: DataFrame, lookups: Lookups,
-                 max_rows: int | None = None) -> DataFrame:
+def lookup_chain(products: DataFrame, product_type: DataFrame, lookups: Lookups) -> DataFrame:
     """Product -> type -> category label; a miss or inactive row at either hop gives NULL."""
-    labels = bounded_broadcast(product_type_labels(product_type, lookups),
-                               max_rows or lookups.max_rows)
+    types = product_type_labels(product_type, lookups)
+    labels = bounded_broadcast(types, table_bytes(types), lookups.max_bytes)
     return (products.join(labels, F.col("product_type_code") == F.col("_type_code"), "left")
             .drop("_type_code"))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,7 +126,7 @@ def spread_input(df: DataFrame, key: str) -> DataFrame:
     try:
         cores = default_parallelism(df.sparkSession)
         splits = df.rdd.getNumPartitions()
-    except Exception:
+    except (PySparkAttributeError, PySparkNotImplementedError):
         # Sessions without RDD access (Spark Connect) keep the scan's own splits.
         return df
     if splits >= cores:

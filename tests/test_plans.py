@@ -80,3 +80,15 @@ def test_large_dimensions_take_the_shuffled_join(spark, data_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
     assert shuffled_lines == broadcast_lines
+
+
+def test_code_tables_are_broadcast_by_their_bytes(spark):
+    from planlines.operators.lookups import Lookups, lookup_active, PROVISION_CODE_LOOKUPS, table_bytes
+    from tests.builders import sources
+    src = sources(spark)
+    size = table_bytes(src.code_lookup)
+    assert size > 64 * src.code_lookup.count()
+    for limit, hinted in ((size, True), (size - 1, False)):
+        lookups = Lookups(src.code_lookup, src.text_lookup, limit)
+        plan = lookup_active(src.provision_history, lookups, PROVISION_CODE_LOOKUPS[:1])._jdf.queryExecution()
+        assert ("strategy=broadcast" in plan.analyzed().toString()) == hinted
