@@ -17,11 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlines.llm.common import read
+from planlines.session import default_parallelism
 from planlines.sources.tables import cut_lineage
 
 NEAREST = 20
-QUERY_TILE = 1024
-CANDIDATE_TILE = 8192
+# What one task compares: a vector is copied once for each such tile of the other side.
+QUERY_TILE = 16_384
+CANDIDATE_TILE = 65_536
+LEAST_TILE = 4096
+# What it compares at once.
+QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 8192
 
 
 def usable_vector(vector: Column) -> Column:
@@ -38,10 +43,10 @@ def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return small, step, np.linalg.norm(vectors - small * step[:, None], axis=1)
 
 
-def nearest_in_tile(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
-                    ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its ``k`` nearest rows of the tile, with exact scores."""
-    (qa, qs, qe), (va, vs, ve) = quantise(queries), quantise(vectors)
+def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, quantised: tuple,
+                     k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query in turn its ``k`` nearest rows of the block, with exact scores."""
+    (qa, qs, qe), (va, vs, ve) = quantise(queries), quantised
     # Sums of int8 products are whole numbers that float32 holds exactly below 1,040 columns;
     # beyond that float64 does.
     kind = np.float32 if queries.shape[1] <= 1040 else np.float64
@@ -56,8 +61,26 @@ def nearest_in_tile(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndar
         bar = np.partition(low, -k)[-k] if len(low) > k else -np.inf
         left = np.flatnonzero((rough[i] + error[i] >= bar) & (ids != query_id))
         score = (vectors[left] * queries[i]).sum(1)
-        order = np.lexsort((ids[left], -score))[:k]
-        yield query_id, ids[left][order], score[order]
+        order = nearest_first(score, ids[left], k)
+        yield ids[left][order], score[order]
+
+
+def nearest_first(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    return np.lexsort((ids, -scores))[:k]
+
+
+def nearest_in_tile(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
+                    ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each query its ``k`` nearest rows of the tile, found block by block."""
+    cuts = [slice(at, at + CANDIDATE_BLOCK) for at in range(0, len(ids), CANDIDATE_BLOCK)]
+    blocks = [(vectors[cut], ids[cut], quantise(vectors[cut])) for cut in cuts]
+    for at in range(0, len(query_ids), QUERY_BLOCK):
+        block, block_ids = queries[at:at + QUERY_BLOCK], query_ids[at:at + QUERY_BLOCK]
+        found = zip(*(list(nearest_in_block(block, block_ids, *rows, k)) for rows in blocks))
+        for query_id, parts in zip(block_ids, found):
+            near, scores = (np.concatenate(x) for x in zip(*parts))
+            order = nearest_first(scores, near, k)
+            yield query_id, near[order], scores[order]
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEAREST,
@@ -75,7 +98,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEAREST,
     usable, found = cut_lineage(usable.withColumn("width", F.size("vector")),
                                 F.count("*").alias("rows"), F.count_if("asks").alias("queries"))
     # Random tiles of about the stated size; every query tile meets every candidate tile once.
-    across = max(1, -(-found["rows"] // candidate_tile))
+    # A small table still gives each core a tile.
+    cores = default_parallelism(vectors.sparkSession)
+    across = max(1, -(-found["rows"] // candidate_tile), min(cores, -(-found["rows"] // LEAST_TILE)))
     down = max(1, -(-found["queries"] // query_tile))
     tile = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     asked = (usable.where("asks").withColumn("down", tile(down))
