@@ -312,6 +312,59 @@ def test_quality_on_held_out_documents(spark, data_dir, odd, empty):
     assert quality.score_quality(empty, quality.train_quality_model(empty, no_labels)).collect() == []
 
 
+def test_quality_tells_texts_from_their_shuffled_copies(spark):
+    rng = random.Random(5)
+    # A made-up language in which few words may follow each other.
+    names = [f"w{i}" for i in range(60)]
+    follow = {w: rng.sample(names, 3) for w in names}
+
+    def sentence():
+        words = [rng.choice(names)]
+        while len(words) < 120:
+            words.append(rng.choice(follow[words[-1]]))
+        return " ".join(words)
+
+    texts = [sentence() for _ in range(600)]
+    mixed = [t if i % 2 else " ".join(rng.sample(t.split(), 120)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(list(enumerate(mixed)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600) if i < 300], "doc_id long, quality int")
+    model = quality.train_quality_model(docs, labels)
+    scores = {r["row"]["doc_id"]: r["score"] for r in quality.score_quality(docs, model).collect()}
+    right = [(scores[i] >= 0.5) == bool(i % 2) for i in range(300, 600)]
+    assert sum(right) >= 0.95 * len(right)
+
+
+def test_near_copies_of_one_text_are_compared_in_proportion(spark, monkeypatch):
+    """Copies with edits of their own, many too far from the original, in place of all pairs of them."""
+    rng = random.Random(6)
+    original, pairs = [f"w{i}" for i in range(120)], []
+    texts = [original]
+    for i in range(400):
+        copy = list(original)
+        for at in rng.sample(range(0, 120, 6), rng.randint(1, 8)):
+            copy[at] = f"edit{rng.randrange(300)}"
+        texts.append(copy)
+    confirm = near_duplicates.confirmed_links
+    monkeypatch.setattr(near_duplicates, "confirmed_links",
+                        lambda found, *rest: pairs.append(found.count()) or confirm(found, *rest))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    parent = list(range(len(texts)))
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((root(a), root(b)))
+            parent[high] = low
+    assert got == {i: root(i) for i in range(len(texts))}
+    assert len(set(got.values())) > 100 and sum(pairs) < 10 * len(texts)
+
+
 def test_pipeline_stages_keep_columns_and_odd_rows(spark, data_dir, odd, empty):
     from corpus_pipeline import STAGES
 
