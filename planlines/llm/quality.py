@@ -28,7 +28,7 @@ SYMBOLS = b"!\"#$%&'()*+,-./0123456789:;<=>?@[\\]^_`{|}~"
 HIDDEN = 24
 # Words, then pairs of words, are counted in so many slots by a hash.
 WORD_SLOTS, PAIR_SLOTS = 1 << 15, 1 << 17
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 
 def measure(text: str | None) -> list[float]:

@@ -6,12 +6,12 @@ words are ordered from rare to common.  Two matching lines must share one of
 their first few words, and how far along it stands, how long both lines are
 and a bitmap of their words rule out most other pairs before the full sets
 are compared.  Lines of a large family of near copies are first compared with
-its earliest member alone, which settles most of them without pairing them all.
+its earliest members, which settles most of them without pairing them all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planlines.llm.common import SPACE, read, text_of
@@ -20,8 +20,10 @@ from planlines.sources.tables import cut_lineage
 PERCENT = 80
 # Words are counted in so many buckets by digest, which any executor can hold.
 COUNTERS = 1 << 17
-# A line first meets the earliest lines that share one of so many of its rarest words.
+# A line first meets the earliest line that shares one of so many of its rarest words.
 FIRST_WORDS = 3
+# In a family of copies it then meets so many of the first lines with such a word.
+FIRST_LINES = 32
 # The places of lines to compare are broadcast up to this number, at about 100 bytes each.
 MOST_BROADCAST = 500_000
 
@@ -105,15 +107,43 @@ def may_match(a: str, b: str) -> Column:
             & (unlike_bits(a, b) <= both - 2 * shared_words_needed(both)))
 
 
-def pairs_with_earliest(classes: DataFrame) -> DataFrame:
-    """Each line with the earliest that has one of its rarest words."""
+def first_words(classes: DataFrame) -> DataFrame:
+    """Each line once for each of a few of its rarest words.
+
+    These are the least rare of them: the very rarest are often slips that no
+    other copy of the line has.
+    """
     line = F.struct("place", "size", "bits_a", "bits_b").alias("line")
-    rows = classes.select(line, F.explode(F.slice("rarest", 1, FIRST_WORDS)).alias("word"))
-    earliest = rows.groupBy("word").agg(F.min("line").alias("first"))
-    return (rows.join(earliest, "word").where((F.col("first.place") < F.col("line.place")) & may_match("line", "first"))
+    return classes.select(line, F.explode(F.slice(F.reverse("rarest"), 1, FIRST_WORDS)).alias("word"))
+
+
+def pairs_of(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each line of ``rows`` with the lines ``first`` of ``earlier`` that share its word and may match it."""
+    return (rows.join(earlier, "word").where((F.col("first.place") < F.col("line.place")) & may_match("line", "first"))
             .select(F.col("line.place").alias("later"), F.col("first.place").alias("earlier")).distinct())
 
 
+def pairs_with_earliest(classes: DataFrame) -> DataFrame:
+    """Each line with the earliest that has one of its rarest words."""
+    rows = first_words(classes)
+    return pairs_of(rows, rows.groupBy("word").agg(F.min("line").alias("first")))
+
+
+def pairs_in_families(classes: DataFrame, settled: DataFrame) -> DataFrame:
+    """The lines still open in families of ``settled`` ones, each with the first few lines of its rarest words.
+
+    Nearly every copy of a much copied line matches one of these, so a large
+    family is never paired with itself.
+    """
+    rows = first_words(classes)
+    is_settled = F.col("line.place") == settled["place"]
+    words = rows.join(settled, is_settled, "left_semi").select("word").distinct()
+    family, _ = cut_lineage(rows.join(words, "word", "left_semi"))
+    turn = F.row_number().over(Window.partitionBy("word").orderBy("line.place"))
+    first = family.withColumn("turn", turn).where(F.col("turn") <= FIRST_LINES).select("word", F.col("line").alias("first"))
+    return pairs_of(family.join(settled, is_settled, "left_anti"), first)
+
+
 def candidate_pairs(classes: DataFrame) -> DataFrame:
     """Each line that is not yet ``settled`` with every earlier line that may match it."""
     # Settled lines have a negative size, in place of a flag that only one side needs:
@@ -133,14 +163,21 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
             .select(F.col("b.place").alias("later"), F.col("a.place").alias("earlier")).distinct())
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Later lines of ``pairs`` whose full word set matches that of the earlier one."""
-    wanted, found = cut_lineage(pairs.select(F.col("later").alias("place")).union(pairs.select("earlier")).distinct(),
-                                F.count("*").alias("n"))
+def word_sets(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """The distinct words of the lines at ``places``."""
+    wanted, found = cut_lineage(places.distinct(), F.count("*").alias("n"))
     if found["n"] <= MOST_BROADCAST:  # spares the shuffle of all lines
         wanted = F.broadcast(wanted)
-    sets, _ = cut_lineage(numbered_lines(docs).join(wanted, "place", "left_semi").dropDuplicates(["place"])
-                          .select("place", F.array_distinct(words_in(F.col("text"))).alias("words")))
+    return cut_lineage(numbered_lines(docs).join(wanted, "place", "left_semi").dropDuplicates(["place"])
+                       .select("place", F.array_distinct(words_in(F.col("text"))).alias("words")))[0]
+
+
+def sets_of_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    return word_sets(pairs.select(F.col("later").alias("place")).union(pairs.select("earlier")), docs)
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Later lines of ``pairs`` whose full word set matches that of the earlier one."""
     shared = F.size(F.array_intersect("words", "others"))
     return (pairs.join(sets.withColumnRenamed("place", "later"), "later")
             .join(sets.select(F.col("place").alias("earlier"), F.col("words").alias("others")), "earlier")
@@ -161,11 +198,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     classes, _ = cut_lineage(lines.groupBy(*key).agg(
         F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("size", "bits_a", "bits_b", "rarest"))))
     pairs, _ = cut_lineage(pairs_with_earliest(classes))
-    repeats, _ = cut_lineage(confirmed(pairs, docs))
+    repeats, _ = cut_lineage(confirmed(pairs, sets_of_pairs(pairs, docs)))
+    pairs, _ = cut_lineage(pairs_in_families(classes, repeats))
+    repeats, _ = cut_lineage(repeats.union(confirmed(pairs, sets_of_pairs(pairs, docs))))
     marked = repeats.select(F.col("place"), F.lit(True).alias("found"))
     pairs, _ = cut_lineage(candidate_pairs(
         classes.join(marked, "place", "left").withColumn("settled", F.col("found").isNotNull())))
-    repeats = marked.unionByName(confirmed(pairs, docs).withColumn("found", F.lit(True)))
+    repeats = marked.unionByName(confirmed(pairs, sets_of_pairs(pairs, docs)).withColumn("found", F.lit(True)))
     removed = (lines.select("place", *key)
                .join(classes.join(repeats, "place", "left").select(F.col("place").alias("first"), "found", *key), key)
                .where("found or place <> first").groupBy("place.doc_id", "place.tag")
