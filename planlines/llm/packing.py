@@ -27,7 +27,7 @@ from planlines.sources.tables import cut_lineage
 WINDOW = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 690_000
 WORDS_TOGETHER = 100
 MARKS = ".,;:!?"
 # Letters below this one stay whole in lower case.
