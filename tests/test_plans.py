@@ -49,7 +49,7 @@ def test_status_filter_sits_on_the_fact_scan(stages):
     lines, _, _ = stages
     plan = _plan(lines).splitlines()
     scans = [i for i, line in enumerate(plan)
-             if "FileScan parquet" in line and "record_id" in line]
+             if "FileScan parquet" in line and "applies_to_order" in line]
     assert scans, "no scan of the fact table"
     above = " ".join(plan[max(0, scans[0] - 3):scans[0]])
     assert "Filter" in above and "rtrim" in above
@@ -92,3 +92,10 @@ def test_code_tables_are_broadcast_by_their_bytes(spark):
         lookups = Lookups(src.code_lookup, src.text_lookup, limit)
         plan = lookup_active(src.provision_history, lookups, PROVISION_CODE_LOOKUPS[:1])._jdf.queryExecution()
         assert ("strategy=broadcast" in plan.analyzed().toString()) == hinted
+
+
+def test_the_fact_is_shuffled_once_before_its_codes_become_texts(stages):
+    for df in stages:
+        plan = _plan(df)
+        assert "hashpartitioning" in plan
+        assert "ENSURE_REQUIREMENTS" not in plan
