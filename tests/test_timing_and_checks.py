@@ -171,3 +171,11 @@ def test_elapsed_ms_counts_millisecond_boundaries(spark, pairs):
         def millis(t):
             return ((t - epoch) // dt.timedelta(microseconds=1)) // 1000
         assert ms == millis(b) - millis(a)
+
+
+def test_compared_rows_travel_as_digests(spark):
+    old = spark.createDataFrame([("a", None), (None, "a"), ("1:a", "b"), ("1", ":ab")], "a string, b string")
+    compared = diagnostics.reconcile_variants(old, old.where("a IS NULL"), ["a", "b"])
+    assert "hashpartitioning(_row" in compared._jdf.queryExecution().executedPlan().toString()
+    (row,) = compared.collect()
+    assert (row["old_distinct"], row["new_distinct"], row["only_old"], row["only_new"]) == (4, 1, 3, 0)
