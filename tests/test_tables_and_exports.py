@@ -40,6 +40,18 @@ def test_exports_come_back_in_order(spark, data_dir):
     assert [r[0] for r in final] == sorted(r[0] for r in final)
 
 
+def test_the_final_export_keeps_its_lines_while_it_groups_and_sorts_them(spark, data_dir, monkeypatch):
+    kept, option_groups = [], report.option_groups
+
+    def watched(lines, sep=""):
+        kept.append(lines.storageLevel.useDisk)
+        return option_groups(lines, sep)
+
+    monkeypatch.setattr(report, "option_groups", watched)
+    report.final_export_sorted_query(spark, os.path.join(data_dir, "sf0.001"))
+    assert kept == [True]
+
+
 def test_audit_counts_a_plain_table(spark, scratch):
     spark.range(3).write.parquet(f"{scratch}/provision_lines.parquet")
     rows = {r["table"]: (r["state"], r["rows"]) for r in diagnostics.row_count_audit(spark, [scratch]).collect()}
