@@ -99,3 +99,17 @@ def test_the_fact_is_shuffled_once_before_its_codes_become_texts(stages):
         plan = _plan(df)
         assert "hashpartitioning" in plan
         assert "ENSURE_REQUIREMENTS" not in plan
+
+
+def _moves(plan: str) -> list[int]:
+    """Lines of a plan that move rows between tasks, broadcasts of small tables left out."""
+    return [i for i, line in enumerate(plan.splitlines()) if "Exchange " in line and "partitioning(" in line]
+
+
+def test_staging_rows_travel_to_their_record_order_before_their_labels_are_attached(spark, data_dir):
+    with report.staging_rows(load_sources(spark, os.path.join(data_dir, "sf0.001")), by_record=True) as staging:
+        plan = _plan(staging.orderBy("record_id")).split("InMemoryRelation")[0]
+    moves = _moves(plan)
+    assert len(moves) == 1 and "rangepartitioning(record_id" in plan.splitlines()[moves[0]]
+    # Nine codes, two relationship roles and two texts are looked up above the exchange.
+    assert "\n".join(plan.splitlines()[:moves[0]]).count("BroadcastHashJoin") >= 13
