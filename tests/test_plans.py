@@ -113,3 +113,21 @@ def test_staging_rows_travel_to_their_record_order_before_their_labels_are_attac
     assert len(moves) == 1 and "rangepartitioning(record_id" in plan.splitlines()[moves[0]]
     # Nine codes, two relationship roles and two texts are looked up above the exchange.
     assert "\n".join(plan.splitlines()[:moves[0]]).count("BroadcastHashJoin") >= 13
+
+
+def test_staging_rows_are_written_once(spark, data_dir, monkeypatch):
+    from planlines.plans import diagnostics
+    from planlines.sources.schemas import STAGING_COLUMNS
+    written, cut_lineage = [], report.cut_lineage
+
+    def watched(df, *metrics):
+        written.append(df.columns)
+        return cut_lineage(df, *metrics)
+
+    for module in (report, diagnostics):
+        monkeypatch.setattr(module, "cut_lineage", watched)
+    folder = os.path.join(data_dir, "sf0.001")
+    report.keyed_staging_query(spark, folder)
+    result = diagnostics.reconcile_staging_lines_query(spark, folder).first()
+    assert result["only_in_staging"] == result["only_in_lines"] == 0 < result["lines_rows"]
+    assert written and STAGING_COLUMNS not in written
