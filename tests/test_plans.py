@@ -131,3 +131,22 @@ def test_staging_rows_are_written_once(spark, data_dir, monkeypatch):
     result = diagnostics.reconcile_staging_lines_query(spark, folder).first()
     assert result["only_in_staging"] == result["only_in_lines"] == 0 < result["lines_rows"]
     assert written and STAGING_COLUMNS not in written
+
+
+def test_lines_in_reading_order_move_each_fact_row_once(spark, data_dir):
+    sources = load_sources(spark, os.path.join(data_dir, "sf0.001"))
+    ordered = report.provision_lines_in_order(sources)
+    moves = _moves(_plan(ordered))
+    assert len(moves) == 1 and "rangepartitioning" in _plan(ordered).splitlines()[moves[0]]
+    expected = report.lines_export_sorted(report.provision_lines(sources))
+    assert ordered.exceptAll(expected).count() == expected.exceptAll(ordered).count() == 0
+    keys = report.LINES_EXPORT_ORDER
+    assert ordered.select(keys).collect() == expected.select(keys).collect()
+
+
+def test_an_export_comes_back_as_it_was_sorted(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for query in (report.lines_export_sorted_query, report.final_export_sorted_query):
+        rows = query(spark, folder)
+        assert not _moves(_plan(rows).split("InMemoryRelation")[0])
+        rows.unpersist()
