@@ -82,6 +82,38 @@ def test_large_dimensions_take_the_shuffled_join(spark, data_dir):
     assert shuffled_lines == broadcast_lines
 
 
+def _moves_above_the_fact(plan: str) -> int:
+    """How many exchanges the rows of the fact pass: those above its scan in the tree of the plan."""
+    lines = [line for line in plan.splitlines() if line.strip()]
+    depths = [len(line) - len(line.lstrip(" :+-*")) for line in lines]
+    at = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "applies_to_order" in line)
+    found, depth = 0, depths[at]
+    for i in range(at - 1, -1, -1):
+        if depths[i] < depth:
+            depth, found = depths[i], found + ("Exchange " in lines[i])
+    return found
+
+
+def test_large_dimensions_come_to_the_fact_which_moves_once(spark, data_dir):
+    from planlines.session import JOINS_IN_PLACE, MAX_BROADCAST_BYTES_CONF, conf_set, kept_on_disk
+
+    large = {MAX_BROADCAST_BYTES_CONF: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    sources = load_sources(spark, os.path.join(data_dir, "sf0.001"))
+    with conf_set(spark, large):
+        # Code tables stay small; only products and services are too many to copy.
+        dims = report.build_dimensions(sources)
+        dims.lookups.max_bytes = 1 << 20
+        lines = report.provision_lines(sources, dims)
+        with conf_set(spark, JOINS_IN_PLACE):
+            assert _moves_above_the_fact(_plan(lines)) == 1
+        with kept_on_disk(lines) as kept:
+            final = report.report_from_lines(kept)
+            assert not _moves(_plan(final).split("InMemoryRelation")[0])
+            rows = final.localCheckpoint()
+    expected = report.report_from_lines(report.provision_lines(sources))
+    assert rows.exceptAll(expected).count() == expected.exceptAll(rows).count() == 0
+
+
 def test_code_tables_are_broadcast_by_their_bytes(spark):
     from planlines.operators.lookups import Lookups, lookup_active, PROVISION_CODE_LOOKUPS, table_bytes
     from tests.builders import sources
@@ -115,6 +147,16 @@ def test_staging_rows_travel_to_their_record_order_before_their_labels_are_attac
     assert "\n".join(plan.splitlines()[:moves[0]]).count("BroadcastHashJoin") >= 13
 
 
+def test_staging_rows_leave_the_session_as_it_was(spark, data_dir):
+    from planlines.session import JOINS_IN_PLACE, conf_set
+
+    with conf_set(spark, dict.fromkeys(JOINS_IN_PLACE, "true")):
+        with report.staging_rows(load_sources(spark, os.path.join(data_dir, "sf0.001"))) as staging:
+            assert {key: spark.conf.get(key) for key in JOINS_IN_PLACE} == JOINS_IN_PLACE
+            staging.count()
+        assert {spark.conf.get(key) for key in JOINS_IN_PLACE} == {"true"}
+
+
 def test_staging_rows_are_written_once(spark, data_dir, monkeypatch):
     from planlines.plans import diagnostics
     from planlines.sources.schemas import STAGING_COLUMNS
