@@ -165,6 +165,15 @@ def test_packing_is_an_exact_round_trip(docs, texts, odd, empty):
     assert packing.pack(odd, path).count() == 6 and packing.pack(empty, path).collect() == []
 
 
+def test_an_encoder_that_keeps_few_words_gives_the_same_ids():
+    path = packing.vocabulary_file()
+    encode, few = packing.WordEncoder(path), packing.WordEncoder(path, cached_words=200)
+    for text in invented(60, 3, vocabulary=2000):
+        assert few(text) == encode(text)
+        assert len(few.known) <= 200
+    assert len(encode.known) > 200
+
+
 def test_packing_keeps_the_stored_order_over_files_of_uneven_size(spark, scratch):
     texts = [" ".join(invented(1 + i // 40, i)) for i in range(400)]
     stored = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(12, "doc_id")
