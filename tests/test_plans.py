@@ -192,3 +192,20 @@ def test_an_export_comes_back_as_it_was_sorted(spark, data_dir):
         rows = query(spark, folder)
         assert not _moves(_plan(rows).split("InMemoryRelation")[0])
         rows.unpersist()
+
+
+def test_small_summaries_are_written_while_lines_are_joined_in_place(spark, data_dir, monkeypatch):
+    from planlines.plans import diagnostics
+    from planlines.session import JOINS_IN_PLACE, conf_set
+    settings, cut_lineage = [], diagnostics.cut_lineage
+
+    def watched(df):
+        settings.append({key: spark.conf.get(key) for key in JOINS_IN_PLACE})
+        return cut_lineage(df)
+
+    monkeypatch.setattr(diagnostics, "cut_lineage", watched)
+    folder = os.path.join(data_dir, "sf0.001")
+    with conf_set(spark, dict.fromkeys(JOINS_IN_PLACE, "true")):
+        found = diagnostics.approx_lines_per_service_query(spark, folder).collect()
+        assert found == diagnostics.approx_lines_per_service(report.provision_lines(load_sources(spark, folder))).collect()
+    assert settings == [JOINS_IN_PLACE]
